@@ -57,9 +57,24 @@ def monthly_profile(
     the period and unrounded. NaN is a value. A column all NULL in a period
     has NULL mode and share and ``null_pct`` 100. A NULL period is kept.
     """
-    spark = df.sparkSession
     if not columns:
-        return spark.createDataFrame([], PROFILE_SCHEMA)
+        return df.sparkSession.createDataFrame([], PROFILE_SCHEMA)
+    return profile_from_value_counts(profile_value_counts(df, period, columns, session_time_zone))
+
+
+def profile_value_counts(
+    df: DataFrame,
+    period: Column,
+    columns: Sequence[str],
+    session_time_zone: str | None = None,
+) -> DataFrame:
+    """Rows per period, column and value: ``period, feature, txt, n, k_long, k_dbl``.
+
+    ``txt`` is the value as text (NULL for NULL) and ``k_long``/``k_dbl`` order
+    values as their type does. Counts of several batches add up with
+    ``combine_value_counts``.
+    """
+    spark = df.sparkSession
     tz = session_time_zone or spark.conf.get("spark.sql.session.timeZone", "UTC")
     types = {f.name: f.dataType for f in df.schema.fields}
     structs = []
@@ -75,10 +90,16 @@ def monthly_profile(
             )
         )
     long = df.select(period.alias("period"), F.inline(F.array(*structs)))
-    values = long.groupBy("period", "feature", "txt").agg(
+    return long.groupBy("period", "feature", "txt").agg(
         F.count(F.lit(1)).alias("n"), F.max("k_long").alias("k_long"), F.max("k_dbl").alias("k_dbl")
     )
-    return profile_from_value_counts(values)
+
+
+def combine_value_counts(values: DataFrame) -> DataFrame:
+    """Add up value counts of several batches."""
+    return values.groupBy("period", "feature", "txt").agg(
+        F.sum("n").cast("bigint").alias("n"), F.max("k_long").alias("k_long"), F.max("k_dbl").alias("k_dbl")
+    )
 
 
 def profile_from_value_counts(values: DataFrame) -> DataFrame:

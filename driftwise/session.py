@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from driftwise import __version__
+
 # Settings every job assumes: UTC rendering of timestamps, ANSI arithmetic,
 # adaptive execution (runtime broadcast, partition coalescing, skew splits).
 RECOMMENDED_CONF = {
@@ -53,7 +55,9 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder of one job's outputs, keyed by the inputs it read.
 
     Two runs over the same input folder share the folder (a re-run replaces
-    its tables); runs over different inputs never mix.
+    its tables, a stream resumes from its checkpoint); runs over different
+    inputs, or by another release of the package, never mix.
     """
-    key = hashlib.sha1("|".join(os.path.abspath(p) if "://" not in p else p for p in inputs).encode()).hexdigest()[:12]
+    parts = [__version__, *(os.path.abspath(p) if "://" not in p else p for p in inputs)]
+    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
     return f"{workspace_root(spark)}/{job}/{key}"
