@@ -64,3 +64,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 def output_dir(spark: SparkSession, job: str, folder: str) -> str:
     return job_dir(spark, job, folder)
+
+
+def input_signature(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a stored table, to key results computed from it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return f"{path}@{summary.getLength()}:{status.getModificationTime()}"
