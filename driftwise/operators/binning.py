@@ -83,6 +83,7 @@ class _Bracket:
     hi: float
     below: int = -1
     inside: int = -1
+    settled: bool = False
 
 
 def _bracket_df(spark, keys: Sequence[str], key_types: Sequence[T.DataType], brackets: list[_Bracket]) -> DataFrame:
@@ -164,13 +165,17 @@ def exact_quantiles(
                     b.hi, changed = INF, True
                 else:
                     b.below, b.inside = below, upto - below
-                    if b.inside > max_candidates:
+                    if b.inside > max_candidates and b.lo < b.hi and not b.settled:
                         narrow.append(b)
             if changed:
                 continue
             if not narrow:
                 break
+            before = [(b.lo, b.hi) for b in narrow]
             _narrow(values, keys, narrow, accuracy)
+            for b, old in zip(narrow, before):
+                # a bracket of one heavily repeated value cannot shrink; its rows group into few values
+                b.settled = (b.lo, b.hi) == old
         else:
             raise RuntimeError("quantile brackets did not settle")
 
