@@ -83,6 +83,7 @@ class _Bracket:
     hi: float
     below: int = -1
     inside: int = -1
+    proven: bool = False
     settled: bool = False
 
 
@@ -136,6 +137,10 @@ def exact_quantiles(
             n, q = row["_n"], row["_q"]
             counts[key] = n
             for k, p in enumerate(probs):
+                if n <= max_candidates:
+                    # a small group is ranked whole: its bracket is everything, proven by the count
+                    brackets.append(_Bracket(key, k, _rank(p, n), -INF, INF, 0, n, True))
+                    continue
                 lo = q[k] if lo_p[k] > 0 else -INF
                 hi = q[len(probs) + k] if hi_p[k] < 1 else INF
                 brackets.append(_Bracket(key, k, _rank(p, n), lo, hi))
@@ -143,6 +148,8 @@ def exact_quantiles(
             return {}
 
         for _ in range(8):
+            if all(b.proven for b in brackets):
+                break
             bdf = F.broadcast(_bracket_df(spark, keys, key_types, brackets))
             joined = values.join(bdf, on=list(keys))
             sizes = (
@@ -157,6 +164,8 @@ def exact_quantiles(
             changed = False
             narrow: list[_Bracket] = []
             for b in brackets:
+                if b.proven:
+                    continue
                 r = by_id[(b.key, b.k)]
                 below, upto = r["_below"], r["_upto"]
                 if below >= b.rank:

@@ -63,8 +63,8 @@ def classify_long(
 
 def shares(counts: DataFrame, by: Sequence[str], places: int = 5) -> DataFrame:
     """Add ``share = round(n / sum(n) over by, places)``, half up."""
-    total = F.sum("n").over(Window.partitionBy(*by))
-    return counts.withColumn("share", ratio_half_up(F.col("n"), total, places))
+    with_total = counts.withColumn("_total", F.sum("n").over(Window.partitionBy(*by)))
+    return with_total.withColumn("share", ratio_half_up(F.col("n"), F.col("_total"), places)).drop("_total")
 
 
 def class_distribution(

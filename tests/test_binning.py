@@ -45,10 +45,11 @@ def test_splits_golden_cases(spark):
 )
 def test_exact_quantiles_equal_brute_force_whatever_the_partitioning(spark, values, parts):
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(parts)
-    found = exact_quantiles(feature_values(df, ["x"]), ["feature"])
-    n, q = found[("x",)]
-    assert n == len(values)
-    assert q == [brute_quantile(values, k) for k in range(1, 10)]
+    want = [brute_quantile(values, k) for k in range(1, 10)]
+    whole = exact_quantiles(feature_values(df, ["x"]), ["feature"])
+    bracketed = exact_quantiles(feature_values(df, ["x"]), ["feature"], accuracy=20, max_candidates=1)
+    assert whole[("x",)] == (len(values), want)
+    assert bracketed[("x",)] == (len(values), want)
 
 
 def test_exact_quantiles_narrow_oversized_brackets(spark):
