@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwise.session import job_dir
-from driftwise.sources.readers import first_copy, monitored_features, read_declared, table_path
+from driftwise.sources.readers import first_arrival, first_copy, monitored_features, read_declared, table_path
 
 
 def panel_rows(
@@ -36,11 +36,11 @@ def monitored(spark: SparkSession, folder: str) -> list[str]:
 
 
 def score_events(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
-    """Scoring log, each ``event_id`` once (copies and retries hold the same content)."""
+    """Scoring log, each ``event_id`` once: its first arrival (earliest ``ingest_ts``)."""
     df = read_declared(spark, table_path(folder, "score_log"), "score_log")
     if where is not None:
         df = df.where(where)
-    return first_copy(df, "event_id")
+    return first_arrival(df, "event_id", "ingest_ts")
 
 
 def in_year(col: str, year: int) -> Column:

@@ -250,6 +250,139 @@ MONTHLY_PROFILE_REGISTRY = "WITH " + _profile(
     ],
 )
 
+def _completion(cur: str, base: str, keys: list[str], group: list[str]) -> str:
+    """CTEs completing classes of ``cur`` (keys, group, feature, class_label, share) against ``base``
+    (group, feature, class_label, share) and summing terms into ``totals``."""
+    k = ", ".join(keys + group)
+    on_group = " AND ".join([f"p.{g} IS NOT DISTINCT FROM b.{g}" for g in group] + ["p.feature = b.feature"])
+    match_cur = " AND ".join(
+        [f"c.{x} IS NOT DISTINCT FROM t.{x}" for x in keys + group] + ["c.feature = t.feature",
+         "c.class_label IS NOT DISTINCT FROM t.class_label"])
+    match_base = " AND ".join(
+        [f"b.{g} IS NOT DISTINCT FROM t.{g}" for g in group] + ["b.feature = t.feature",
+         "b.class_label IS NOT DISTINCT FROM t.class_label"])
+    pcols = ", ".join(f"p.{x}" for x in keys + group)
+    return f"""present AS (SELECT DISTINCT {k}, feature FROM {cur}),
+classes AS (SELECT {k}, feature, class_label FROM {cur}
+    UNION SELECT {pcols}, p.feature, b.class_label FROM present p JOIN {base} b ON {on_group}),
+terms AS (SELECT t.*, coalesce(c.share, 0.0) AS a, coalesce(b.share, 0.0) AS e, coalesce(c.n, 0) AS n
+    FROM classes t LEFT JOIN {cur} c ON {match_cur} LEFT JOIN {base} b ON {match_base}),
+psi AS (SELECT *, {_psi('a', 'e')} AS psi FROM terms),
+totals AS (SELECT {k}, feature, CAST(round(sum(CAST(psi AS DECIMAL(30,4))), 4) AS DOUBLE) AS psi_total
+    FROM psi GROUP BY ALL)"""
+
+
+PSI_MONTH_OVER_MONTH = f"""{_MONTHLY},
+pairs AS (SELECT DISTINCT period FROM current
+    WHERE CAST(period - INTERVAL 1 MONTH AS DATE) IN (SELECT period FROM current)),
+cur AS (SELECT c.* FROM current c JOIN pairs USING (period)),
+prev AS (SELECT CAST(period + INTERVAL 1 MONTH AS DATE) AS period, feature, class_label, share FROM current),
+classes AS (SELECT period, feature, class_label FROM cur
+    UNION SELECT p.period, p.feature, p.class_label FROM prev p JOIN pairs USING (period)),
+terms AS (SELECT t.period, t.feature, coalesce(c.share, 0.0) AS a, coalesce(q.share, 0.0) AS e FROM classes t
+    LEFT JOIN cur c ON c.period = t.period AND c.feature = t.feature AND c.class_label IS NOT DISTINCT FROM t.class_label
+    LEFT JOIN prev q ON q.period = t.period AND q.feature = t.feature AND q.class_label IS NOT DISTINCT FROM t.class_label)
+SELECT period, CAST(period - INTERVAL 1 MONTH AS DATE) AS previous_period, feature,
+    CAST(round(sum(CAST({_psi('a', 'e')} AS DECIMAL(30,4))), 4) AS DOUBLE) AS psi_total FROM terms GROUP BY ALL"""
+
+PSI_SCORE_BY_SEGMENT = f"""{_PANEL_BASE},
+seg AS (SELECT segment, CAST(date_trunc('month', ref_date) AS DATE) AS period,
+    {_numeric_class('score', 'score')} AS class_label FROM panel),
+counts AS (SELECT segment, period, 'score' AS feature, class_label, count(*) AS n FROM seg GROUP BY ALL),
+cur AS (SELECT *, {_share('n', 'sum(n) OVER (PARTITION BY segment, period)')} AS share FROM counts),
+pooled AS (SELECT segment, feature, class_label, sum(n) AS n FROM counts
+    WHERE period >= DATE '2022-01-01' AND period < DATE '2023-01-01' GROUP BY ALL),
+seg_base AS (SELECT segment, feature, class_label, {_share('n', 'sum(n) OVER (PARTITION BY segment)')} AS share FROM pooled),
+{_completion('cur', 'seg_base', ['period'], ['segment'])},
+sizes AS (SELECT segment, period, sum(n) AS rows FROM counts GROUP BY ALL)
+SELECT t.segment, t.period, s.rows, t.psi_total FROM totals t
+JOIN sizes s ON s.segment IS NOT DISTINCT FROM t.segment AND s.period = t.period"""
+
+PANEL_DRIFT_GLOBAL_SHARE = f"""WITH {PANEL},
+firsts AS (SELECT * FROM panel WHERE {FIRST_OF_2022_MONTHS}),
+{_splits('firsts', PANEL_NUMERIC)},
+{_bins()},
+long AS ({_long('panel', PANEL_NUMERIC, PANEL_CATEGORICAL, 'ref_date AS period')}),
+counts AS (SELECT period, feature, class_label, count(*) AS n FROM long GROUP BY ALL),
+current AS (SELECT *, {_share('n', 'sum(n) OVER (PARTITION BY feature)')} AS share FROM counts),
+pooled AS (SELECT feature, class_label, sum(n) AS n FROM counts WHERE period IN (SELECT DISTINCT ref_date FROM firsts)
+    GROUP BY ALL),
+baseline AS (SELECT feature, class_label, {_share('n', 'sum(n) OVER (PARTITION BY feature)')} AS share FROM pooled)
+SELECT c.period, c.feature, c.class_label, c.n, c.share, b.share AS baseline_share,
+    CASE WHEN b.share IS NULL THEN NULL ELSE {_psi('c.share', 'b.share')} END AS psi
+FROM current c LEFT JOIN baseline b ON c.feature = b.feature AND c.class_label IS NOT DISTINCT FROM b.class_label"""
+
+_DECILE_VALUES = " UNION ALL ".join(
+    f"SELECT CAST(date_trunc('month', ref_date) AS DATE) AS period, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM panel"
+    for f in PANEL_NUMERIC
+)
+PANEL_MONTHLY_DECILES = f"""WITH {PANEL},
+vals AS (SELECT * FROM ({_DECILE_VALUES}) WHERE value IS NOT NULL AND NOT isnan(value)),
+ranked AS (SELECT period, feature, value,
+    count(*) OVER (PARTITION BY period, feature ORDER BY value RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+    count(*) OVER (PARTITION BY period, feature) AS n FROM vals),
+cuts AS (SELECT r.period, r.feature, k.k, min(r.value) AS cut FROM ranked r, range(1, 10) k(k)
+    WHERE r.le * 10 >= k.k * r.n GROUP BY ALL),
+lists AS (SELECT period, feature, list(cut ORDER BY k) AS deciles FROM cuts GROUP BY ALL),
+counts AS (SELECT period, feature, count(*) AS n FROM vals GROUP BY ALL),
+grid AS (SELECT DISTINCT CAST(date_trunc('month', ref_date) AS DATE) AS period, f.feature FROM panel,
+    (SELECT unnest({PANEL_NUMERIC!r}) AS feature) f)
+SELECT g.period, g.feature, coalesce(c.n, 0) AS values, coalesce(l.deciles, []::DOUBLE[]) AS deciles
+FROM grid g LEFT JOIN counts c USING (period, feature) LEFT JOIN lists l USING (period, feature)"""
+
+
+def _bucketized(feature: str) -> str:
+    """Rows ``snapshot_id, feature, value, bin, class_label`` of one feature over every raw panel row."""
+    v = f"CAST(p.{feature} AS DOUBLE)"
+    return (
+        f"SELECT p.snapshot_id, '{feature}' AS feature, {v} AS value, "
+        f"CASE WHEN {v} IS NULL THEN NULL WHEN isnan({v}) THEN CAST(len(s.splits) - 1 AS INTEGER) "
+        f"ELSE CAST(len(list_filter(s.splits[2:len(s.splits) - 1], lambda x: x <= {v})) AS INTEGER) END AS bin, "
+        f"p.{feature} AS raw FROM feature_panel p, splits s WHERE s.feature = '{feature}'"
+    )
+
+
+BUCKETIZE_PANEL = f"""{_PANEL_BASE},
+binned AS ({" UNION ALL ".join(_bucketized(f) for f in PANEL_NUMERIC)})
+SELECT r.snapshot_id, r.feature, r.value, r.bin,
+    CASE WHEN r.value IS NULL THEN 'Null' WHEN isnan(r.value) THEN 'NaN' ELSE b.class_label END AS class_label
+FROM binned r LEFT JOIN bins b ON b.feature = r.feature AND b.bin = r.bin"""
+
+DEV_TO_PANEL_PSI = f"""WITH {PANEL},
+{_splits('dev_sample', ['income', 'utilization', 'products'])},
+{_bins()},
+dev_long AS ({_long('dev_sample', ['income', 'utilization', 'products'], [], '1 AS one')}),
+dev_counts AS (SELECT feature, class_label, count(*) AS n FROM dev_long GROUP BY ALL),
+base AS (SELECT feature, class_label, {_share('n', 'sum(n) OVER (PARTITION BY feature)')} AS share FROM dev_counts),
+months AS (SELECT *, CAST(date_trunc('month', ref_date) AS DATE) AS period FROM panel),
+long AS ({_long('months', ['income', 'utilization', 'products'], [], 'period')}),
+counts AS (SELECT period, feature, class_label, count(*) AS n FROM long GROUP BY ALL),
+cur AS (SELECT *, {_share('n', 'sum(n) OVER (PARTITION BY period, feature)')} AS share FROM counts),
+{_completion('cur', 'base', ['period'], [])}
+SELECT period, feature, psi_total FROM totals"""
+
+_SCORE_ALL = ["channel", "decision", "model_version"]
+
+SCORE_LOG_INPUTS_PSI_DAILY = f"""{_SCORE_BASE},
+long AS ({_long('events', SCORE_NUMERIC, _SCORE_ALL, 'day')}),
+counts AS (SELECT day, feature, class_label, count(*) AS n FROM long GROUP BY ALL),
+cur AS (SELECT *, {_share('n', 'sum(n) OVER (PARTITION BY day, feature)')} AS share FROM counts),
+pooled AS (SELECT feature, class_label, sum(n) AS n FROM counts WHERE {OCTOBER} GROUP BY ALL),
+base AS (SELECT feature, class_label, {_share('n', 'sum(n) OVER (PARTITION BY feature)')} AS share FROM pooled),
+{_completion('cur', 'base', ['day'], [])}
+SELECT day, feature, psi_total FROM totals"""
+
+SCORE_LOG_MODEL_VERSION_PSI = f"""{_SCORE_BASE},
+long AS ({_long('events', ['score'], [], 'model_version')}),
+counts AS (SELECT model_version, feature, class_label, count(*) AS n FROM long GROUP BY ALL),
+cur AS (SELECT *, {_share('n', 'sum(n) OVER (PARTITION BY model_version, feature)')} AS share FROM counts),
+oct_long AS ({_long('october', ['score'], [], '1 AS one')}),
+oct_counts AS (SELECT feature, class_label, count(*) AS n FROM oct_long GROUP BY ALL),
+base AS (SELECT feature, class_label, {_share('n', 'sum(n) OVER (PARTITION BY feature)')} AS share FROM oct_counts),
+{_completion('cur', 'base', ['model_version'], [])}
+SELECT model_version, class_label, n, a AS share, e AS baseline_share, psi FROM psi"""
+
+
 REFERENCE_SQL = {
     "quantile_splits_exact": QUANTILE_SPLITS_EXACT,
     "bin_ranges": BIN_RANGES,
@@ -273,6 +406,14 @@ REFERENCE_SQL = {
     "score_log_input_splits": SCORE_LOG_INPUT_SPLITS,
     "score_log_daily_distribution": SCORE_LOG_DAILY_DISTRIBUTION,
     "monthly_profile_registry": MONTHLY_PROFILE_REGISTRY,
+    "psi_month_over_month": PSI_MONTH_OVER_MONTH,
+    "psi_score_by_segment": PSI_SCORE_BY_SEGMENT,
+    "panel_drift_global_share": PANEL_DRIFT_GLOBAL_SHARE,
+    "panel_monthly_deciles": PANEL_MONTHLY_DECILES,
+    "bucketize_panel": BUCKETIZE_PANEL,
+    "dev_to_panel_psi": DEV_TO_PANEL_PSI,
+    "score_log_inputs_psi_daily": SCORE_LOG_INPUTS_PSI_DAILY,
+    "score_log_model_version_psi": SCORE_LOG_MODEL_VERSION_PSI,
 }
 
 

@@ -2,6 +2,7 @@
 
 from driftwise.sources.readers import (
     SchemaMismatchError,
+    first_arrival,
     first_copy,
     monitored_features,
     read_declared,
@@ -12,6 +13,7 @@ from driftwise.sources.schemas import SCHEMAS
 __all__ = [
     "SCHEMAS",
     "SchemaMismatchError",
+    "first_arrival",
     "first_copy",
     "monitored_features",
     "read_declared",

@@ -63,6 +63,18 @@ def first_copy(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+def first_arrival(df: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per key: the row with the smallest ``order`` (its first arrival).
+
+    Rows sharing key and order are copies. ``min_by`` over the whole row
+    aggregates partially before the shuffle, so a key's copies never meet in
+    one task as a group.
+    """
+    cols = df.columns
+    picked = df.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_row"))
+    return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
 def monitored_features(spark: SparkSession, catalog_path: str) -> list[str]:
     """Monitored feature names, in catalog order.
 

@@ -36,7 +36,7 @@ from driftwise.operators.profile import (
 from driftwise.operators.psi import psi_by_class
 from driftwise.plans import scoring
 from driftwise.plans.common import output_dir
-from driftwise.sources.readers import check_schema, first_copy, read_declared, table_path
+from driftwise.sources.readers import check_schema, first_arrival, read_declared, table_path
 from driftwise.sources.schemas import SCORE_LOG
 from driftwise.streaming.sinks import stream_files, first_arrivals, partition_values, path_exists, write_batch
 
@@ -68,7 +68,7 @@ class MonitorPaths:
 
 def prepare_baseline(spark: SparkSession, source: str, paths: MonitorPaths) -> None:
     """Store the October 2024 splits and score/channel baseline shares (batch, before streaming)."""
-    events = first_copy(read_declared(spark, source, "score_log").where(scoring.in_baseline()), "event_id")
+    events = first_arrival(read_declared(spark, source, "score_log").where(scoring.in_baseline()), "event_id", "ingest_ts")
     october = scoring.flat_events(events)
     splits = quantile_splits(october.select(*scoring.NUMERIC), scoring.NUMERIC, DECILES, 0.0)
     splits.write.mode("overwrite").parquet(paths.splits)

@@ -54,8 +54,9 @@ def compare(spark_df, folder: str, sql: str) -> list[str]:
     want = normalized(expected)
     if len(got) != len(want):
         problems.append(f"row count spark {len(got)} sql {len(want)}")
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
+    got_set, want_set = set(got), set(want)
+    missing = [r for r in want if r not in got_set]
+    extra = [r for r in got if r not in want_set]
     if missing:
         problems.append(f"{len(missing)} sql rows not in spark, e.g. {missing[:3]}")
     if extra:
