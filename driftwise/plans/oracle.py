@@ -383,6 +383,156 @@ base AS (SELECT feature, class_label, {_share('n', 'sum(n) OVER (PARTITION BY fe
 SELECT model_version, class_label, n, a AS share, e AS baseline_share, psi FROM psi"""
 
 
+ROSTER_STATS = ["hp", "hpperlevel", "mp", "mpperlevel", "movespeed", "armor", "armorperlevel", "spellblock",
+                "spellblockperlevel", "attackrange", "hpregen", "hpregenperlevel", "mpregen", "mpregenperlevel", "crit",
+                "critperlevel", "attackdamage", "attackdamageperlevel", "attackspeedperlevel", "attackspeed"]
+ROSTER_INFO = ["attack", "defense", "magic", "difficulty"]
+_ROSTER_RECORD = (
+    '{"name": "VARCHAR", "title": "VARCHAR", "info": {'
+    + ", ".join(f'"{k}": "INTEGER"' for k in ROSTER_INFO)
+    + '}, "stats": {'
+    + ", ".join(f'"{k}": "DOUBLE"' for k in ROSTER_STATS)
+    + "}}"
+)
+ROSTER = f"""parsed AS (SELECT *, try_cast(body AS JSON) AS j FROM roster_docs),
+usable AS (SELECT * FROM parsed WHERE http_status = 200 AND j IS NOT NULL AND json_type(j, '$.data') = 'OBJECT'),
+entries AS (SELECT doc_id, version, locale, fetched_at,
+    unnest(map_entries(json_transform(json_extract(j, '$.data'), '"MAP(VARCHAR, JSON)"'))) AS e FROM usable),
+typed AS (SELECT doc_id, version, locale, fetched_at, e.key AS char_key, json_transform(e.value, '{_ROSTER_RECORD}') AS r
+    FROM entries),
+roster AS (SELECT doc_id, version, locale, fetched_at, char_key, r.name AS name, r.title AS title,
+    {", ".join(f"r.info.{k} AS {k}" for k in ROSTER_INFO)}, {", ".join(f"r.stats.{k} AS {k}" for k in ROSTER_STATS)},
+    r.name || ', ' || r.title AS full_name FROM typed)"""
+_RANKED = ["attackdamage", "armor", "hp", "mp"]
+
+
+def _grown(level: int) -> str:
+    return ", ".join(f"{s} + {s}perlevel * {level} AS {s}" for s in _RANKED)
+
+
+_RANK_ORDER = ", ".join(f"{s} DESC NULLS LAST" for s in _RANKED)
+
+ROSTER_FLATTEN_DOCS = f"""WITH {ROSTER}
+SELECT doc_id, version, locale, char_key, name, title, {", ".join(ROSTER_INFO)}, {", ".join(ROSTER_STATS)} FROM roster"""
+
+ROSTER_FULL_NAMES = f"""WITH {ROSTER}
+SELECT doc_id, char_key, full_name FROM roster"""
+
+ROSTER_GROWTH_LEVEL10 = f"""WITH {ROSTER}
+SELECT doc_id, char_key, full_name, {_grown(10)} FROM roster"""
+
+ROSTER_GROWTH_LEVEL18 = f"""WITH {ROSTER}
+SELECT doc_id, char_key, full_name, {_grown(18)} FROM roster"""
+
+ROSTER_TOP10_OVERALL_LEVEL10 = f"""WITH {ROSTER},
+grown AS (SELECT doc_id, char_key, full_name, {_grown(10)} FROM roster)
+SELECT CAST(row_number() OVER (ORDER BY {_RANK_ORDER}, doc_id, char_key) AS INTEGER) AS rank,
+    doc_id, char_key, full_name, {", ".join(_RANKED)}
+FROM grown ORDER BY rank LIMIT 10"""
+
+ROSTER_RANKINGS = f"""WITH {ROSTER},
+levels AS (SELECT doc_id, 0 AS level, char_key, full_name, {", ".join(_RANKED)} FROM roster
+    UNION ALL SELECT doc_id, 10, char_key, full_name, {_grown(10)} FROM roster
+    UNION ALL SELECT doc_id, 18, char_key, full_name, {_grown(18)} FROM roster),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_id, level ORDER BY {_RANK_ORDER}, char_key) AS rank FROM levels)
+SELECT doc_id, CAST(level AS INTEGER) AS level, CAST(rank AS INTEGER) AS rank, char_key, full_name, {", ".join(_RANKED)}
+FROM ranked WHERE rank <= 10"""
+
+ROSTER_LEVEL10_SUMMARY = f"""WITH {ROSTER},
+grown AS (SELECT doc_id, {_grown(10)} FROM roster)
+SELECT doc_id, count(*) AS records, avg(attackdamage) AS avg_attackdamage, max(hp) AS max_hp, max(mp) AS max_mp,
+    min(armor) AS min_armor FROM grown GROUP BY doc_id"""
+
+ROSTER_LEVEL10_MP_FILTER = f"""WITH {ROSTER},
+grown AS (SELECT doc_id, char_key, full_name, {_grown(10)} FROM roster)
+SELECT * FROM grown WHERE mp = 10000"""
+
+ROSTER_LATEST_FETCH = f"""WITH {ROSTER.split("entries AS")[0].rstrip().rstrip(",")}
+SELECT version, locale, arg_max(doc_id, (fetched_at, doc_id)) AS doc_id, max(fetched_at) AS fetched_at,
+    CAST(len(json_keys(arg_max(j, (fetched_at, doc_id)), '$.data')) AS INTEGER) AS records
+FROM usable GROUP BY version, locale"""
+
+ROSTER_SPLIT_STATS = ["hp", "mp", "armor", "attackdamage", "movespeed", "attackrange"]
+ROSTER_STAT_SPLITS = f"""WITH {ROSTER},
+{_splits('roster', ROSTER_SPLIT_STATS)}
+SELECT feature, splits FROM splits"""
+
+ROSTER_MONTHLY_PSI = f"""WITH {ROSTER},
+months AS (SELECT *, CAST(date_trunc('month', timezone('UTC', fetched_at)) AS DATE) AS period FROM roster),
+base_rows AS (SELECT * FROM months WHERE period >= DATE '2022-01-01' AND period < DATE '2023-01-01'),
+{_splits('base_rows', ['attackdamage', 'hp'])},
+{_bins()},
+long AS ({_long('months', ['attackdamage', 'hp'], [], 'period')}),
+counts AS (SELECT period, feature, class_label, count(*) AS n FROM long GROUP BY ALL),
+cur AS (SELECT *, {_share('n', 'sum(n) OVER (PARTITION BY period, feature)')} AS share FROM counts),
+pooled AS (SELECT feature, class_label, sum(n) AS n FROM counts
+    WHERE period >= DATE '2022-01-01' AND period < DATE '2023-01-01' GROUP BY ALL),
+roster_base AS (SELECT feature, class_label, {_share('n', 'sum(n) OVER (PARTITION BY feature)')} AS share FROM pooled),
+{_completion('cur', 'roster_base', ['period'], [])}
+SELECT period, feature, psi_total FROM totals"""
+
+
+def _dbl_text(x: str) -> str:
+    """A double as Spark writes it, for values written without an exponent."""
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN isnan({x}) THEN 'NaN' WHEN {x} = 'inf'::DOUBLE THEN 'Infinity' "
+        f"WHEN {x} = '-inf'::DOUBLE THEN '-Infinity' ELSE CAST({x} AS VARCHAR) END"
+    )
+
+
+def _ts_text(x: str) -> str:
+    """An instant as UTC text with the fraction of a second, trailing zeros dropped."""
+    t = f"CAST(timezone('UTC', {x}) AS VARCHAR)"
+    return f"CASE WHEN {t} LIKE '%.%' THEN rtrim(rtrim({t}, '0'), '.') ELSE {t} END"
+
+
+def _num(c: str) -> tuple[str, str, str]:
+    return (c, f"CAST({c} AS VARCHAR)", c)
+
+
+def _dbl(c: str) -> tuple[str, str, str]:
+    return (c, _dbl_text(c), c)
+
+
+def _txt(c: str) -> tuple[str, str, str]:
+    return (c, c, "NULL")
+
+
+ROSTER_MONTHLY_PROFILE = f"""WITH {ROSTER}, """ + _profile(
+    "roster",
+    "strftime(timezone('UTC', fetched_at), '%Y%m')",
+    [_txt("title"), *[_num(c) for c in ROSTER_INFO], *[_dbl(c) for c in ["hp", "mp", "armor", "attackdamage", "movespeed", "attackrange"]]],
+)
+
+PANEL_PROFILE_MONTHLY = f"""WITH {PANEL}, """ + _profile(
+    "panel",
+    "strftime(ref_date, '%Y%m')",
+    [_dbl("score"), _txt("segment"), _num("income"), _num("age"), _dbl("utilization"), _num("days_past_due"),
+     _num("products"), _num("cindcd_region"), _num("cindcd_collateral"), _txt("channel")],
+)
+
+MONTHLY_PROFILE_ALL_COLUMNS = "WITH " + _profile(
+    "feature_panel",
+    "strftime(ref_date, '%Y%m')",
+    [_num("snapshot_id"), _num("customer_id"), ("loaded_at", _ts_text("loaded_at"), "epoch_us(loaded_at)"),
+     _dbl("score"), _txt("segment"), _num("income"), _num("age"), _dbl("utilization"), _num("days_past_due"),
+     _num("products"), _num("cindcd_region"), _num("cindcd_collateral"), _txt("channel"), _txt("remarks")],
+)
+
+MONTHLY_PROFILE_DEV_SAMPLE = "WITH " + _profile(
+    "dev_sample",
+    "strftime(ref_date, '%Y%m')",
+    [*[_dbl(c) for c in DEV_NUMERIC], _txt("segment"), _num("cindcd_region"), _num("target")],
+)
+
+MONTHLY_PROFILE_SCORE_LOG = f"""WITH {EVENTS}, """ + _profile(
+    "events",
+    "strftime(day, '%Y%m')",
+    [_txt("model_version"), _txt("channel"), _dbl("score"), _txt("decision"), _dbl("income"), _dbl("utilization"),
+     _num("inquiries_6m"), _num("tenure_months")],
+)
+
+
 REFERENCE_SQL = {
     "quantile_splits_exact": QUANTILE_SPLITS_EXACT,
     "bin_ranges": BIN_RANGES,
@@ -414,6 +564,22 @@ REFERENCE_SQL = {
     "dev_to_panel_psi": DEV_TO_PANEL_PSI,
     "score_log_inputs_psi_daily": SCORE_LOG_INPUTS_PSI_DAILY,
     "score_log_model_version_psi": SCORE_LOG_MODEL_VERSION_PSI,
+    "roster_flatten_docs": ROSTER_FLATTEN_DOCS,
+    "roster_full_names": ROSTER_FULL_NAMES,
+    "roster_growth_level10": ROSTER_GROWTH_LEVEL10,
+    "roster_growth_level18": ROSTER_GROWTH_LEVEL18,
+    "roster_top10_overall_level10": ROSTER_TOP10_OVERALL_LEVEL10,
+    "roster_rankings": ROSTER_RANKINGS,
+    "roster_level10_summary": ROSTER_LEVEL10_SUMMARY,
+    "roster_level10_mp_filter": ROSTER_LEVEL10_MP_FILTER,
+    "roster_latest_fetch": ROSTER_LATEST_FETCH,
+    "roster_stat_splits": ROSTER_STAT_SPLITS,
+    "roster_monthly_psi": ROSTER_MONTHLY_PSI,
+    "roster_monthly_profile": ROSTER_MONTHLY_PROFILE,
+    "panel_profile_monthly": PANEL_PROFILE_MONTHLY,
+    "monthly_profile_all_columns": MONTHLY_PROFILE_ALL_COLUMNS,
+    "monthly_profile_dev_sample": MONTHLY_PROFILE_DEV_SAMPLE,
+    "monthly_profile_score_log": MONTHLY_PROFILE_SCORE_LOG,
 }
 
 
