@@ -21,9 +21,11 @@ def panel_ingest_curated(spark: SparkSession, folder: str) -> DataFrame:
     rows, so no snapshot is doubled or lost.
     """
     raw = read_declared(spark, table_path(folder, "feature_panel"), "feature_panel", strict=True)
-    snapshots = first_copy(raw, "snapshot_id").withColumn("period", month_start("ref_date"))
     out = output_dir(spark, "panel_ingest_curated", folder)
-    bad = snapshots.where(F.isnan("score")).select("snapshot_id", F.lit("score_is_nan").alias("reason"))
-    write_table(bad, f"{out}/quarantine")
-    good = snapshots.where(~F.isnan("score") | F.col("score").isNull()).select(*CURATED_COLUMNS)
-    return write_table(good, f"{out}/curated", partition_by=["period"])
+    # copies of a snapshot share every column, so filtering before deduplicating keeps the result
+    # and each write shuffles only its own rows (the quarantine only ids of NaN scores)
+    nan = raw.where(F.isnan("score")).select("snapshot_id").distinct()
+    write_table(nan.select("snapshot_id", F.lit("score_is_nan").alias("reason")), f"{out}/quarantine")
+    good = first_copy(raw.where(~F.isnan("score") | F.col("score").isNull()), "snapshot_id")
+    curated = good.withColumn("period", month_start("ref_date")).select(*CURATED_COLUMNS)
+    return write_table(curated, f"{out}/curated", partition_by=["period"])
