@@ -188,37 +188,68 @@ def exact_quantiles(
         else:
             raise RuntimeError("quantile brackets did not settle")
 
-        bdf = F.broadcast(_bracket_df(spark, keys, key_types, brackets))
-        below_df = F.broadcast(
-            spark.createDataFrame(
-                [(*b.key, b.k, b.below) for b in brackets],
-                T.StructType(
-                    [T.StructField(k, t) for k, t in zip(keys, key_types)]
-                    + [T.StructField("_k", T.IntegerType()), T.StructField("_below", T.LongType())]
-                ),
-            )
-        )
-        candidates = (
-            values.join(bdf, on=list(keys))
-            .where((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi")))
-            .groupBy(*keys, "_k", "_rank", "value")
-            .agg(F.count(F.lit(1)).alias("_c"))
-            .join(below_df, on=[*keys, "_k"])
-        )
-        running = Window.partitionBy(*keys, "_k").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-        picked = (
-            candidates.withColumn("_cum", F.col("_below") + F.sum("_c").over(running))
-            .where(F.col("_cum") >= F.col("_rank"))
-            .groupBy(*keys, "_k")
-            .agg(F.min("value").alias("_v"))
-            .collect()
-        )
-        found = {(tuple(r[k] for k in keys), r["_k"]): r["_v"] for r in picked}
-        return {key: (n, [found[(key, k)] for k in range(len(probs))]) for key, n in counts.items()}
+        return _pick(values, keys, key_types, brackets, counts, len(probs))
     finally:
         values.unpersist()
 
 
+def _pick(
+    values: DataFrame,
+    keys: Sequence[str],
+    key_types: Sequence[T.DataType],
+    brackets: list[_Bracket],
+    counts: dict[tuple, int],
+    n_probs: int,
+) -> dict[tuple, tuple[int, list[float]]]:
+    """Rank the distinct values inside the proven brackets and read off the quantiles.
+
+    Brackets of a group with the same edges are ranked once. Each distinct
+    value knows the cumulative count before and through it, and emits only
+    the target ranks falling in between, so no row is repeated per rank.
+    """
+    spark = values.sparkSession
+    merged: dict[tuple, list[_Bracket]] = {}
+    for b in brackets:
+        merged.setdefault((b.key, b.lo, b.hi), []).append(b)
+    rows = []
+    for i, ((key, lo, hi), group) in enumerate(merged.items()):
+        targets = [(b.k, b.rank) for b in group]
+        rows.append((*key, i, lo, hi, group[0].below, targets))
+    schema = T.StructType(
+        [T.StructField(k, t) for k, t in zip(keys, key_types)]
+        + [
+            T.StructField("_b", T.IntegerType()),
+            T.StructField("_lo", T.DoubleType()),
+            T.StructField("_hi", T.DoubleType()),
+            T.StructField("_below", T.LongType()),
+            T.StructField(
+                "_targets",
+                T.ArrayType(T.StructType([T.StructField("k", T.IntegerType()), T.StructField("rank", T.LongType())])),
+            ),
+        ]
+    )
+    # one row per distinct bracket: at most (groups x probabilities), a size known on the driver
+    bdf = F.broadcast(spark.createDataFrame(rows, schema))
+    counted = (
+        values.join(bdf.select(*keys, "_b", "_lo", "_hi"), on=list(keys))
+        .where((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi")))
+        .groupBy(*keys, "_b", "value")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .join(bdf.select(*keys, "_b", "_below", "_targets"), on=[*keys, "_b"])
+    )
+    running = Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cum = counted.withColumn("_cum", F.col("_below") + F.sum("_c").over(running))
+    hits = cum.select(
+        *keys,
+        "value",
+        F.explode(
+            F.filter("_targets", lambda t: (t["rank"] > F.col("_cum") - F.col("_c")) & (t["rank"] <= F.col("_cum")))
+        ).alias("_t"),
+    )
+    found = {(tuple(r[k] for k in keys), r["_k"]): r["value"] for r in hits.select(*keys, "value", F.col("_t.k").alias("_k")).collect()}
+    return {key: (n, [found[(key, k)] for k in range(n_probs)]) for key, n in counts.items()}
+
+
 def _narrow(values: DataFrame, keys: Sequence[str], brackets: list[_Bracket], accuracy: int) -> None:
     """Shrink oversized brackets with one grouped sketch over the values inside them.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwise.operators.binning import SPLITS_SCHEMA
 from driftwise.session import job_dir
 from driftwise.sources.readers import first_arrival, first_copy, monitored_features, read_declared, table_path
 
@@ -31,8 +32,28 @@ def panel_rows(
     return first_copy(df, "snapshot_id") if dedupe else df
 
 
+# Small results (feature lists, cut points) already computed in this process, keyed by
+# what was computed and the signature (size, modification time) of the inputs read.
+_SMALL_RESULTS: dict[tuple, object] = {}
+
+
+def remembered(spark: SparkSession, what: tuple, inputs: Sequence[str], compute):
+    """``compute()``, or its earlier value for the same inputs, unchanged since."""
+    key = (*what, *(input_signature(spark, p) for p in inputs))
+    if key not in _SMALL_RESULTS:
+        _SMALL_RESULTS[key] = compute()
+    return _SMALL_RESULTS[key]
+
+
+def remembered_splits(spark: SparkSession, what: tuple, inputs: Sequence[str], compute) -> DataFrame:
+    """Cut points ``feature, splits`` (a few rows), fitted once per unchanged input."""
+    rows = remembered(spark, ("splits", *what), inputs, lambda: [tuple(r) for r in compute().collect()])
+    return spark.createDataFrame(rows, SPLITS_SCHEMA)
+
+
 def monitored(spark: SparkSession, folder: str) -> list[str]:
-    return monitored_features(spark, table_path(folder, "feature_catalog"))
+    path = table_path(folder, "feature_catalog")
+    return remembered(spark, ("monitored",), [path], lambda: monitored_features(spark, path))
 
 
 def score_events(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:

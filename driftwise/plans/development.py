@@ -11,7 +11,7 @@ from driftwise.operators.distribution import class_distribution
 from driftwise.operators.profile import monthly_profile
 from driftwise.operators.psi import psi_completed, psi_totals
 from driftwise.operators.sampling import sample_size
-from driftwise.plans.common import panel_rows
+from driftwise.plans.common import panel_rows, remembered_splits
 from driftwise.sources.readers import read_declared, table_path
 from driftwise.sources.schemas import DEV_CANDIDATES
 
@@ -25,7 +25,11 @@ def dev_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantile_splits_dev_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Exact decile splits of the 14 numeric candidates of the development sample."""
-    return quantile_splits(dev_rows(spark, folder).select(*DEV_CANDIDATES), DEV_CANDIDATES, DECILES, 0.0)
+
+    def fit() -> DataFrame:
+        return quantile_splits(dev_rows(spark, folder).select(*DEV_CANDIDATES), DEV_CANDIDATES, DECILES, 0.0)
+
+    return remembered_splits(spark, ("dev_sample",), [table_path(folder, "dev_sample")], fit)
 
 
 def dev_sample_distribution(spark: SparkSession, folder: str) -> DataFrame:

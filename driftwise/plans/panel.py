@@ -24,7 +24,8 @@ from driftwise.operators.distribution import class_distribution, is_categorical,
 from driftwise.operators.profile import monthly_profile
 from driftwise.operators.psi import psi_by_class, psi_completed, psi_totals, top_drift
 from driftwise.operators.sampling import sample_size
-from driftwise.plans.common import in_year, monitored, output_dir, panel_rows, write_table
+from driftwise.plans.common import in_year, monitored, output_dir, panel_rows, remembered_splits, write_table
+from driftwise.sources.readers import table_path
 from driftwise.sources.schemas import FEATURE_PANEL
 
 BASELINE_YEAR = 2022
@@ -43,9 +44,13 @@ def _numeric_monitored(spark: SparkSession, folder: str) -> tuple[list[str], lis
 
 
 def _baseline_splits(spark: SparkSession, folder: str, relative_error: float = 0.0) -> DataFrame:
-    _, numeric = _numeric_monitored(spark, folder)
-    rows = panel_rows(spark, folder, numeric, where=in_year("ref_date", BASELINE_YEAR))
-    return quantile_splits(rows, numeric, DECILES, relative_error)
+    def fit() -> DataFrame:
+        _, numeric = _numeric_monitored(spark, folder)
+        rows = panel_rows(spark, folder, numeric, where=in_year("ref_date", BASELINE_YEAR))
+        return quantile_splits(rows, numeric, DECILES, relative_error)
+
+    inputs = [table_path(folder, "feature_panel"), table_path(folder, "feature_catalog")]
+    return remembered_splits(spark, ("panel", BASELINE_YEAR, relative_error), inputs, fit)
 
 
 def quantile_splits_exact(spark: SparkSession, folder: str) -> DataFrame:
