@@ -103,3 +103,57 @@ def pooled_from_periods(period_counts: DataFrame, group_keys: Sequence[str] = ()
     """
     pooled = period_counts.groupBy(*group_keys, "feature", "class_label").agg(F.sum("n").cast("bigint").alias("n"))
     return shares(pooled, [*group_keys, "feature"])
+
+
+def _as_binning(splits) -> Binning:
+    return splits if isinstance(splits, Binning) else Binning.from_splits(splits)
+
+
+def _period_key(df: DataFrame, date_col: str, grain: str) -> Column:
+    if grain not in ("day", "month"):
+        raise ValueError("grain must be 'day' or 'month'")
+    day = F.col(date_col).cast("date")
+    return day if grain == "day" else F.trunc(day, "month")
+
+
+def baseline_distribution(
+    df: DataFrame,
+    date_col: str,
+    columns: Sequence[str],
+    splits,
+    periods: Sequence,
+    grain: str = "day",
+    prefixes: Sequence[str] = CATEGORICAL_PREFIXES,
+) -> DataFrame:
+    """Pooled ``feature, class_label, n, share`` over the rows whose date (``grain="day"``)
+    or month (``grain="month"``) is one of ``periods``.
+
+    A range predicate on the raw date column accompanies the membership test,
+    so the scan skips row groups outside the baseline.
+    """
+    wanted = [F.lit(str(p)).cast("date") for p in periods]
+    if not wanted:
+        raise ValueError("no baseline periods")
+    first, last = min(str(p) for p in periods), max(str(p) for p in periods)
+    upper = F.add_months(F.lit(last).cast("date"), 1) if grain == "month" else F.date_add(F.lit(last).cast("date"), 1)
+    bounded = df.where((F.col(date_col) >= F.lit(first).cast("date")) & (F.col(date_col) < upper))
+    rows = bounded.where(_period_key(bounded, date_col, grain).isin(*wanted))
+    return class_distribution(rows, columns, _as_binning(splits), prefixes=prefixes)
+
+
+def period_distribution(
+    df: DataFrame,
+    date_col: str,
+    columns: Sequence[str],
+    splits,
+    grain: str = "day",
+    denominator: str = "period",
+    prefixes: Sequence[str] = CATEGORICAL_PREFIXES,
+) -> DataFrame:
+    """``period, feature, class_label, n, share`` per day or month of ``date_col``.
+
+    ``denominator="period"`` divides by the rows of each period; ``"global"``
+    by the rows of all periods.
+    """
+    period = _period_key(df, date_col, grain)
+    return class_distribution(df, columns, _as_binning(splits), period=period, denominator=denominator, prefixes=prefixes)

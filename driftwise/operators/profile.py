@@ -118,3 +118,9 @@ def profile_from_value_counts(values: DataFrame) -> DataFrame:
         (F.col("_mode.n").cast("double") / total).alias("mode_share"),
         (F.col("_nulls").cast("double") / total * F.lit(100.0)).alias("null_pct"),
     )
+
+
+def profile_by_month(df: DataFrame, date_col: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """Monthly profile (``yyyyMM`` periods of ``date_col``) of every column but the date and ``exclude``."""
+    columns = [c for c in df.columns if c != date_col and c not in set(exclude)]
+    return monthly_profile(df, F.date_format(F.col(date_col).cast("date"), "yyyyMM"), columns)

@@ -102,3 +102,17 @@ def top_drift(totals: DataFrame, k: int = 3, keys: Sequence[str] = ("period",))
     order = Window.partitionBy(*keys).orderBy(F.col("psi_total").desc(), F.col("feature").asc())
     ranked = totals.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select(*keys, "rank", "feature", "psi_total")
+
+
+def psi(current: DataFrame, baseline: DataFrame, unmatched: str = "null", keys: Sequence[str] = ("period",)) -> DataFrame:
+    """PSI terms of a period distribution against a baseline.
+
+    ``unmatched="null"`` leaves classes new to a period with a NULL term and
+    gives vanished classes no row; ``"smooth"`` completes the classes on both
+    sides with share 0, so every term is finite.
+    """
+    if unmatched == "null":
+        return psi_by_class(current, baseline, keys)
+    if unmatched == "smooth":
+        return psi_completed(current, baseline, keys)
+    raise ValueError("unmatched must be 'null' or 'smooth'")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""Expected SQL (DuckDB dialect) stating what the jobs return.
 
 Each constant is one query over views named as the tables; the tests run it
 with DuckDB and compare it with the Spark job of the same name. The SQL is
@@ -533,7 +533,7 @@ MONTHLY_PROFILE_SCORE_LOG = f"""WITH {EVENTS}, """ + _profile(
 )
 
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "quantile_splits_exact": QUANTILE_SPLITS_EXACT,
     "bin_ranges": BIN_RANGES,
     "baseline_distribution_month": BASELINE_DISTRIBUTION_MONTH,
@@ -583,6 +583,6 @@ REFERENCE_SQL = {
 }
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> reference SQL, for the jobs whose result the SQL states exactly."""
-    return dict(REFERENCE_SQL)
+def expected_sql() -> dict[str, str]:
+    """Query name -> expected SQL, for the jobs whose result the SQL states exactly."""
+    return dict(EXPECTED_SQL)

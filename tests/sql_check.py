@@ -1,4 +1,4 @@
-"""Compare a Spark job with its reference SQL run by DuckDB over the same tables."""
+"""Compare a Spark job with its expected SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

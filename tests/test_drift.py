@@ -76,3 +76,19 @@ def test_counts_add_up_to_rows(spark):
     _, _, _, _, current = _setup(spark)
     sums = current.groupBy("period", "feature").agg(F.sum("n").alias("n"), F.sum("share").alias("s")).collect()
     assert all(r.n == 10 and abs(r.s - 1) < 1e-4 for r in sums)
+
+
+def test_date_driven_entry_points_give_the_same_tables(spark):
+    from driftwise.operators.distribution import baseline_distribution, period_distribution
+    from driftwise.operators.psi import psi
+    from driftwise.operators.profile import profile_by_month
+
+    df, binning, features, baseline, current = _setup(spark)
+    base = baseline_distribution(df, "ref_date", features, binning, ["2024-01-01"], grain="day")
+    assert sorted(map(tuple, base.collect()), key=repr) == sorted(map(tuple, baseline.collect()), key=repr)
+    monthly = period_distribution(df, "ref_date", features, binning, grain="month")
+    assert sorted(map(tuple, monthly.collect()), key=repr) == sorted(map(tuple, current.collect()), key=repr)
+    smooth = {(r.feature, r.class_label): r.psi for r in psi(monthly, base, "smooth").where(F.col("period") == FEB).collect()}
+    assert smooth[("segment", "D")] == 4.2833
+    profile = {(r.period, r.feature) for r in profile_by_month(df, "ref_date", exclude=["id"]).collect()}
+    assert profile == {(p, f) for p in ("202401", "202402") for f in ("score", "segment", "cindcd_flag")}

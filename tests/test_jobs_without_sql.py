@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force, their batch twins, or their laws."""
+"""Jobs without expected SQL, checked against brute force, their batch twins, or their laws."""
 
 import bisect
 import math
