@@ -63,7 +63,9 @@ def psi_completed(
     with ``n`` 0 for a class absent from the period.
     """
     outer = [*group_keys, *keys, "feature"]
-    present = current.select(*outer).distinct()
+    # periods with rows, read off the class counts: the plan keeps the counting subtree whole,
+    # so it is shared with the observed side instead of re-deriving the rows
+    present = current.groupBy(*outer).agg(F.sum("n").alias("_rows")).where(F.col("_rows") > 0).select(*outer)
     base = baseline.select(*group_keys, "feature", "class_label", F.col("share").alias("_e"))
     on = [*group_keys, "feature"]
     pl, bl = present.alias("p"), base.alias("b")
