@@ -533,6 +533,17 @@ MONTHLY_PROFILE_SCORE_LOG = f"""WITH {EVENTS}, """ + _profile(
 )
 
 
+PANEL_PSI_ALERTS = f"""{_COMPLETED}
+SELECT period, feature, psi_total, CASE WHEN psi_total >= 0.25 THEN 'act' ELSE 'watch' END AS level
+FROM totals WHERE psi_total >= 0.1"""
+
+SCORE_LOG_LATE_ARRIVALS = f"""WITH {EVENTS},
+delays AS (SELECT day, (epoch_us(ingest_ts) - epoch_us(event_ts)) / 1000000.0 AS delay FROM events),
+per_day AS (SELECT day, count(*) AS events, count(*) FILTER (WHERE delay > 3600) AS late,
+    max(delay) / 3600.0 AS max_delay_hours FROM delays GROUP BY day)
+SELECT day, events, late, {_share('late', 'events')} AS late_share, max_delay_hours FROM per_day"""
+
+
 EXPECTED_SQL = {
     "quantile_splits_exact": QUANTILE_SPLITS_EXACT,
     "bin_ranges": BIN_RANGES,
@@ -580,6 +591,8 @@ EXPECTED_SQL = {
     "monthly_profile_all_columns": MONTHLY_PROFILE_ALL_COLUMNS,
     "monthly_profile_dev_sample": MONTHLY_PROFILE_DEV_SAMPLE,
     "monthly_profile_score_log": MONTHLY_PROFILE_SCORE_LOG,
+    "panel_psi_alerts": PANEL_PSI_ALERTS,
+    "score_log_late_arrivals": SCORE_LOG_LATE_ARRIVALS,
 }
 
 

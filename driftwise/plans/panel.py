@@ -272,3 +272,14 @@ def sample_size_panel_month_segment(spark: SparkSession, folder: str) -> DataFra
     """Snapshots to review per month and segment at 99 % confidence and 2.5 % margin."""
     rows = panel_rows(spark, folder, ["ref_date", "segment"]).withColumn("period", month_start("ref_date"))
     return sample_size(rows, ["period", "segment"], confidence=99, margin=2.5)
+
+
+# Conventional PSI alert levels: from 0.1 a shift is watched, from 0.25 it is acted on.
+PSI_WATCH, PSI_ACT = 0.1, 0.25
+
+
+def panel_psi_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly monitored features whose total PSI against 2022 reaches an alert level."""
+    totals = psi_by_feature(spark, folder)
+    level = F.when(F.col("psi_total") >= PSI_ACT, F.lit("act")).when(F.col("psi_total") >= PSI_WATCH, F.lit("watch"))
+    return totals.select("period", "feature", "psi_total", level.alias("level")).where(F.col("level").isNotNull())
