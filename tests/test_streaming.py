@@ -55,3 +55,27 @@ def test_a_replayed_batch_rewrites_only_its_own_rows(spark, data_root):
     curated = read_curated(spark, f"{work}/curated")
     assert _same(curated, _expected(df))
     assert spark.read.parquet(f"{work}/quarantine").count() == df.where(F.isnan("score")).select("snapshot_id").distinct().count()
+
+
+def test_scoring_log_monitor_resumes_across_landings_without_double_counting(spark, data_root):
+    from driftwise.plans import scoring
+    from driftwise.streaming.score_log import run_score_log_monitor
+
+    source = str(data_root / "sf0.001" / "score_log.parquet")
+    work = tempfile.mkdtemp(prefix="monitor-")
+    log = read_declared(spark, source, "score_log")
+    cut = F.lit("2024-11-15T00:00:00Z").cast("timestamp")
+    landing, out = f"{work}/landing", f"{work}/out"
+    log.where(F.col("ingest_ts") < cut).coalesce(1).write.parquet(landing)
+    paths = run_score_log_monitor(spark, landing, out)
+    first = spark.read.parquet(paths.events).count()
+    # the second landing repeats every row of the first, as an at-least-once feed does
+    log.coalesce(1).write.mode("append").parquet(landing)
+    run_score_log_monitor(spark, landing, out)
+    run_score_log_monitor(spark, landing, out)
+    events = spark.read.parquet(paths.events)
+    assert 0 < first < events.count() == log.select("event_id").distinct().count()
+    cols = ["day", "feature", "class_label", "n", "share"]
+    batch = scoring.score_log_daily_distribution(spark, str(data_root / "sf0.001"))
+    stream = spark.read.parquet(paths.distribution).select(*cols)
+    assert sorted(repr(tuple(r)) for r in stream.collect()) == sorted(repr(tuple(r)) for r in batch.select(*cols).collect())
