@@ -386,6 +386,10 @@ def bin_ranges(splits: DataFrame) -> DataFrame:
     )
 
 
+# Labelled bins already built in this process, by their cut points (labels depend on nothing else).
+_BINS_BY_SPLITS: dict[tuple, dict] = {}
+
+
 @dataclass(frozen=True)
 class Bin:
     index: int
@@ -406,10 +410,14 @@ class Binning:
 
     @classmethod
     def from_splits(cls, splits: DataFrame) -> Binning:
-        bins: dict[str, list[Bin]] = {}
-        for r in bin_ranges(splits).orderBy("feature", "bin").collect():
-            bins.setdefault(r.feature, []).append(Bin(r.bin, r.lower, r.upper, r.class_label))
-        return cls(bins)
+        rows = tuple(sorted((r.feature, tuple(r.splits)) for r in splits.collect()))
+        if rows not in _BINS_BY_SPLITS:
+            local = splits.sparkSession.createDataFrame([(f, list(s)) for f, s in rows], SPLITS_SCHEMA)
+            bins: dict[str, list[Bin]] = {}
+            for r in bin_ranges(local).orderBy("feature", "bin").collect():
+                bins.setdefault(r.feature, []).append(Bin(r.bin, r.lower, r.upper, r.class_label))
+            _BINS_BY_SPLITS[rows] = bins
+        return cls(_BINS_BY_SPLITS[rows])
 
     def features(self) -> list[str]:
         return list(self.bins)
