@@ -16,6 +16,7 @@ from driftwise.llm.embedding_dedup import similar_vectors
 from driftwise.llm.exact_dedup import exact_duplicates
 from driftwise.llm.main_text import with_main_text
 from driftwise.llm.minhash_dedup import near_duplicates
+from driftwise.llm.pitman_yor import score_texts
 from driftwise.llm.quality_discriminant import Discriminant, fit_discriminant, with_quality, with_statistics
 from driftwise.llm.sentencepiece_codec import encode_texts, encoding_digests
 from driftwise.llm.source_mixing import mix_sources
@@ -85,3 +86,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per web page, its main text and the text's length."""
     texts = with_main_text(read(spark, folder, "pages").select("page_id", "url", "html")).drop("html")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability; a seventh of the ids is held out of the training."""
+    held_out = id_remainder(F.col("doc_id"), 7) == 2
+    scored = score_texts(read(spark, folder, "documents"), ~held_out)
+    return scored.withColumn("held_out", ~F.col("learnt")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
