@@ -18,6 +18,7 @@ from driftwise.llm.main_text import with_main_text
 from driftwise.llm.minhash_dedup import near_duplicates
 from driftwise.llm.pitman_yor import score_texts
 from driftwise.llm.quality_discriminant import Discriminant, fit_discriminant, with_quality, with_statistics
+from driftwise.llm.repeated_passages import without_repeats
 from driftwise.llm.sentencepiece_codec import encode_texts, encoding_digests
 from driftwise.llm.source_mixing import mix_sources
 from driftwise.llm.workspace import stored
@@ -95,3 +96,14 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("held_out", ~F.col("learnt")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left after passages that earlier documents have are removed."""
+    return without_repeats(read(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0), lambda s, x: s + x).cast("long").alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
