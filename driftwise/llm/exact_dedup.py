@@ -89,7 +89,7 @@ def repeated_places(fingerprints: DataFrame) -> np.ndarray:
         .applyInArrow(_answer, "owner int, marks binary")
     )
     marks = np.zeros((1 << OWNER_BITS, 1 << (BITMAP_BITS - OWNER_BITS - 3)), np.uint8)
-    for owner, bits in answers.toLocalIterator():
+    for owner, bits in answers.collect():
         marks[owner] = np.frombuffer(bits, np.uint8)
     return marks.ravel()
 

@@ -5,7 +5,8 @@ first scatters the shingles, the second is read at circularly shifted places,
 one shift per coordinate. Texts that agree on a band of coordinates meet in a
 bucket. Texts with the same shingle set are one node from the start, and no
 bucket is expanded into all its pairs: first every member is compared with the
-bucket's leader, and then only members that are still in different components.
+one whose signature is nearest, and then only with members that are still in
+other components.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ SIMILAR_PERCENT = 75
 # A pair at 0.75 agrees on fewer than half of the 128 coordinates once in ten billion times.
 LEAST_AGREEMENT = BANDS * BAND_ROWS // 2
 SLICE_ROWS = 2048  # members of a bucket compared in one task; larger buckets are cut into pairs of slices
+MOST_BROADCAST_ROWS = 1_000_000  # beyond so many texts with candidates, their sets are found by a shuffle
 _SHIFT = 0x9E3779B1
 
 
@@ -126,21 +128,26 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _cross_pairs(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-    """Pairs of a bucket's members in different components that agree on enough coordinates."""
-    low, high = key[1].as_py(), key[2].as_py()
-    nodes = group.column("node").to_numpy()
-    roots, slices = group.column("root").to_numpy(), group.column("slice").to_numpy()
+def _bucket_pairs(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+    """Pairs of a bucket's members in different components that agree on enough coordinates.
+
+    ``nearest`` asks for one pair per member only, the one that agrees most.
+    """
+    low, high, nearest = key[1].as_py(), key[2].as_py(), group.column("nearest")[0].as_py()
+    nodes, roots = group.column("node").to_numpy(), group.column("root").to_numpy()
+    slices = group.column("slice").to_numpy()
     marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint8).reshape(len(nodes), -1)
-    found = []
-    for i in range(len(nodes)):
-        if slices[i] != low:
-            continue
-        others = np.flatnonzero((roots != roots[i]) & (slices == high) & ((nodes > nodes[i]) | (low != high)))
-        close = others[(marks[others] == marks[i]).sum(1) >= LEAST_AGREEMENT]
-        found.append(np.column_stack([np.full(len(close), nodes[i]), nodes[close]]))
-    pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-    return pa.table({"a": pa.array(pairs.min(1, initial=2**63 - 1)), "b": pa.array(pairs.max(1, initial=-(2**63)))})
+    right = np.flatnonzero(slices == high)
+    found = [np.zeros((0, 2), np.int64)]
+    for i in np.flatnonzero(slices == low):
+        others = right[roots[right] != roots[i]]
+        agree = (marks[others] == marks[i]).sum(1)
+        if nearest and len(others):
+            agree = np.where(np.arange(len(others)) == agree.argmax(), agree, 0)
+        others = others[agree >= LEAST_AGREEMENT]
+        found.append(np.column_stack([np.full(len(others), nodes[i]), nodes[others]]))
+    pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,49 +159,51 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links and is kept. Repeated rows share their component. A null id is a
     member like others but never names a component of others.
     """
-    spark = docs.sparkSession
     schema = "doc_id long, n_shingles long, node long, marks binary, bands array<long>, shingles binary"
     sketches = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(_sketch, schema)
     sketches = stored(sketches.withColumn("row", F.monotonically_increasing_id()), "sketches")
     nodes = sketches.where("node is not null").groupBy("node").agg(F.min("row").alias("row"))
     nodes = stored(sketches.drop("node").join(nodes, "row").select("node", "row", "marks", "bands"), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1")
-    members = stored(members.join(buckets, "bucket"), "members")
-
-    agreement = _agreement()
+    who = F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who")
+    # Near-copies meet in many buckets; of buckets with the same members, one is looked at.
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), who).where("n > 1")
+    buckets = buckets.groupBy("who", "n").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
     marks = nodes.select("node", "marks")
+    members = stored(members.join(buckets, "bucket").join(marks, "node"), "members")
+
+    def proposed(rooted: DataFrame, nearest: bool) -> DataFrame:
+        slices = F.ceil(F.col("n") / SLICE_ROWS).cast("int")
+        own = F.pmod(F.xxhash64("node"), slices).cast("int").alias("slice")
+        other = F.explode(F.sequence(F.lit(0), slices - 1)).alias("other")
+        spread = rooted.select("bucket", "node", "root", "marks", F.lit(nearest).alias("nearest"), own, other)
+        spread = spread.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+        return spread.groupBy("bucket", "low", "high").applyInArrow(_bucket_pairs, "a long, b long").distinct()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        sets = sketches.join(nodes.select("node", "row"), ["node", "row"]).select("node", "shingles")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "row"), "node")
+        wanted = stored(wanted, "wanted")
+        if wanted.count() <= MOST_BROADCAST_ROWS:
+            wanted = F.broadcast(wanted)
+        sets = sketches.select("row", "shingles").join(wanted, "row").select("node", "shingles")
         wide = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
         return stored(wide.select("a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long"), "confirmed")
 
-    pairs = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    pairs = pairs.join(marks.toDF("b", "marks_b"), "b").join(marks.toDF("a", "marks_a"), "a")
-    pairs = stored(pairs.where(agreement("marks_a", "marks_b") >= LEAST_AGREEMENT).select("a", "b"), "pairs")
+    # Two members make one pair; larger buckets propose each member's nearest.
+    twos = members.where("n = 2").groupBy("bucket").agg(
+        F.min("node").alias("a"), F.max("node").alias("b"), F.min_by("marks", "node").alias("x"), F.max_by("marks", "node").alias("y")
+    )
+    twos = twos.where(_agreement()("x", "y") >= LEAST_AGREEMENT).select("a", "b")
+    larger = members.where("n > 2")
+    pairs = stored(twos.unionByName(proposed(larger.withColumn("root", F.col("node")), True)).distinct(), "pairs")
     links = confirmed(pairs)
 
-    # Buckets whose members are not yet all in one component; equal member lists are looked at once.
+    # Members of a bucket that are not yet all in one component are compared across components.
     roots = connected_components(links)
-    rooted = members.where("n > 2").join(roots.toDF("node", "root"), "node", "left")
-    rooted = stored(rooted.select("bucket", "node", "n", F.coalesce("root", "node").alias("root")), "rooted")
-    open_ = (
-        rooted.groupBy("bucket", "n")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who"))
-        .where("low <> high")
-        .groupBy("who", "n")
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    slices = F.ceil(F.col("n") / SLICE_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("node"), slices).cast("int")
-    spread = (
-        rooted.join(open_.select("bucket"), "bucket")
-        .join(marks, "node")
-        .select("bucket", "node", "root", "marks", own.alias("slice"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-    )
-    more = spread.groupBy("bucket", "low", "high").applyInArrow(_cross_pairs, "a long, b long").distinct()
+    rooted = larger.join(roots.toDF("node", "root"), "node", "left")
+    rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")), "rooted")
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    more = proposed(rooted.join(mixed.select("bucket"), "bucket"), False)
     links = links.unionByName(confirmed(stored(more.join(pairs, ["a", "b"], "left_anti"), "pairs")))
 
     roots = connected_components(links)

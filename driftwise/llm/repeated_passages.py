@@ -23,7 +23,7 @@ from driftwise.llm.workspace import stored
 
 LENGTH = 50  # bytes of a passage that counts as repeated
 TRIGGER = 20  # bytes that a trigger covers
-DOCS_PER_OWNER = 16_384
+DOCS_PER_OWNER = 4096
 LAST = 2**63 - 1  # a missing id comes after all others
 SPANS = "key long, starts array<int>, ends array<int>"
 
@@ -84,8 +84,18 @@ def _planes(values: np.ndarray) -> bytes:
 
 
 def _unplaned(packed: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    planes = np.frombuffer(packed, np.uint8)
+    if kind is np.uint64:
+        planes = planes.reshape(5, -1)
+        planes = np.concatenate([np.zeros((3, planes.shape[1]), np.uint8), planes])
+    else:
+        planes = planes.reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _narrow(values: np.ndarray) -> bytes:
+    """Five bytes of each hash; with the owner they tell triggers apart, and a phrase has a hash of its own."""
+    return values.view(np.uint8).reshape(-1, 8)[:, 3:].T.tobytes()
 
 
 def _message(owner: int, of: pa.RecordBatch, at: np.ndarray, **columns: bytes) -> pa.RecordBatch:
@@ -111,6 +121,12 @@ def _opened(group: pa.Table, **kinds: type) -> tuple[np.ndarray, np.ndarray, lis
     return np.concatenate(keys), np.concatenate(ids), [np.concatenate(c) for c in columns.values()]
 
 
+def _unpacked(batch: pa.RecordBatch) -> pa.Array:
+    codec = pa.Codec("zstd")
+    pairs = zip(batch.column("packed").to_pylist(), batch.column("size").to_pylist(), strict=True)
+    return pa.array([codec.decompress(p, n, asbytes=True) for p, n in pairs], pa.binary()).cast(pa.large_string())
+
+
 def _same_phrases(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
     """Spans of phrases that an earlier document has, and places of phrases to look at byte by byte."""
     keys, ids, (trigger, phrase, place, before, after) = _opened(
@@ -180,12 +196,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 inner = (places - texts.offsets[at]).astype(np.uint32)
                 of = batch.slice(texts.first, len(texts))
                 for owner, s in _dealt((hashes % np.uint64(owners)).astype(np.int64), owners):
-                    values = {"trigger": hashes, "phrase": phrases, "place": inner, "before": before, "after": after}
-                    yield _message(owner, of, at[s], **{n: _planes(v[s]) for n, v in values.items()})
+                    values = {"phrase": phrases, "place": inner, "before": before, "after": after}
+                    packed = {n: _planes(v[s]) for n, v in values.items()}
+                    yield _message(owner, of, at[s], trigger=_narrow(hashes[s]), **packed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_chunks(batch.column("text")):
+            for texts in text_chunks(_unpacked(batch)):
                 of = batch.slice(texts.first, len(texts))
                 asked = of.column("asked")
                 at = np.repeat(np.arange(len(texts)), np.diff(asked.offsets.to_numpy()))
@@ -200,12 +217,22 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     values = {"place": _planes(inner), "size": _planes(size[s].astype(np.uint8)), "phrases": phrases}
                     yield _message(owner, of, at[s], **values)
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 1)
+        for batch in batches:
+            texts = [(t.as_py() or "").encode() for t in batch.column("text")]
+            small = pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())
+            sizes = pa.array([len(t) for t in texts], pa.int64())
+            yield pa.record_batch([batch.column("key"), batch.column("id"), sizes, small], names=["key", "id", "size", "packed"])
+
     head = "owner int, keys array<long>, ids array<long>, at binary, "
     columns = "trigger binary, phrase binary, place binary, before binary, after binary"
     found = rows.mapInArrow(parsed, head + columns).groupBy("owner").applyInArrow(_same_phrases, SPANS + ", asked array<int>")
     found = stored(found, "phrases")
     asked = found.where("asked is not null").groupBy("key").agg(F.flatten(F.collect_list("asked")).alias("asked"))
-    pieces = rows.join(asked, "key").mapInArrow(cut, head + "place binary, size binary, phrases binary")
+    # Texts are compressed before they are shuffled to meet their spans.
+    small = rows.mapInArrow(packed, "key long, id long, size long, packed binary")
+    pieces = small.join(asked, "key").mapInArrow(cut, head + "place binary, size binary, phrases binary")
     edges = pieces.groupBy("owner").applyInArrow(_same_suffixes, SPANS)
     spans = found.where("starts is not null").drop("asked").unionByName(edges)
     spans = spans.groupBy("key").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")))
@@ -213,19 +240,20 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text, starts, ends in zip(*(batch.column(c) for c in ("doc_id", "text", "starts", "ends")), strict=True):
-                data = (text.as_py() or "").encode()
+            columns = [*(batch.column(c) for c in ("id", "starts", "ends")), _unpacked(batch)]
+            for doc_id, starts, ends, text in zip(*columns, strict=True):
+                data = text.as_py().encode()
                 some = starts.is_valid
                 places = [x.values.to_numpy() if some else np.zeros(0, np.int32) for x in (starts, ends)]
                 _, low, high = merge_spans(np.zeros(len(places[0]), np.int64), *places)
                 low, high = low.tolist(), high.tolist()
                 kept = b"".join(data[a:b] for a, b in zip([0, *high], [*low, len(data)], strict=True))
                 out.append((doc_id.as_py(), len(data), low, high, kept))
-            kinds = (batch.schema.field("doc_id").type, pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
             arrays = [pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)]
             yield pa.record_batch(arrays, names=["doc_id", "n_bytes", "starts", "ends", "kept"])
 
-    texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kind = dict(texts.dtypes)["doc_id"]
-    schema = f"doc_id {kind}, n_bytes long, starts array<int>, ends array<int>, kept binary"
-    return texts.join(spans, "key", "left").drop("key").mapInArrow(removed, schema)
+    result = small.join(spans, "key", "left").mapInArrow(
+        removed, "doc_id long, n_bytes long, starts array<int>, ends array<int>, kept binary"
+    )
+    return result.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
