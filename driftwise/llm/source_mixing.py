@@ -1,7 +1,7 @@
 """Mix sources to target weights by fitting document lengths to a budget.
 
 A source's target is met by whole passes over its documents and a remaining
-budget. Which lengths fill that budget is a bounded knapsack over the counts of
+budget, for which single documents may be repeated too. Which lengths fill that budget is a bounded knapsack over the counts of
 documents by exact length: an even share along all lengths is taken first, and
 dynamic programming over reachable sums closes the rest. Documents of one length are then taken in an order
 that a seed gives.
@@ -120,29 +120,32 @@ def mix_sources(
         plan, "_none boolean, _name string, source_size long, target double, _passes int, _budget long"
     )
     plan = F.broadcast(plan)
-    taken = (
+    taken = stored(
         by_length.join(plan, ["_none", "_name"])
         .groupBy("_none", "_name")
-        .applyInPandas(_fit_source, "_none boolean, _name string, size long, take long")
-        .where("take > 0")
+        .applyInPandas(_fit_source, "_none boolean, _name string, size long, _rounds int, take long")
+        .where("_rounds + take > 0"),
+        "taken",
     )
-    last = stored(_last_taken(rows, taken), "last")
+    by_source, by_size = ["_none", "_name"], ["_none", "_name", "size"]
+    cut = _last_taken(rows, taken.where("take > 0").drop("_rounds"))
+    last = stored(taken.drop("take").join(cut, by_size, "left"), "last")
     if last.count() <= MOST_BROADCAST_ROWS:
         last = F.broadcast(last)
-    by_source, by_size = ["_none", "_name"], ["_none", "_name", "size"]
     mixed = docs.withColumns(key).join(plan, by_source).join(last, by_size, "left")
-    once_more = F.coalesce((F.col("_order") <= F.col("_last")).cast("int"), F.lit(0))
+    once_more = F.coalesce((F.col("_order") <= F.col("_last")).cast("int"), F.lit(0)) + F.coalesce("_rounds", F.lit(0))
     copies = F.when(F.col("size") == 0, F.greatest("_passes", F.lit(1))).otherwise(F.col("_passes") + once_more)
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     return mixed.select(*others, "size", "source_size", "target", copies.alias("copies"))
 
 
 def _fit_source(group):
-    import pandas as pd
-
     group = group.sort_values("size")
-    take = fit_budget(group["size"].to_numpy(), group["n"].to_numpy(), int(group["_budget"].iloc[0]))
-    return pd.DataFrame({"_none": group["_none"], "_name": group["_name"], "size": group["size"], "take": take})
+    counts = group["n"].to_numpy()
+    rounds = MOST_PASSES - int(group["_passes"].iloc[0])
+    take = fit_budget(group["size"].to_numpy(), counts * rounds, int(group["_budget"].iloc[0]))
+    whole, take = np.divmod(take, counts)
+    return group[["_none", "_name", "size"]].assign(_rounds=whole.astype("int32"), take=take)
 
 
 def _last_taken(rows: DataFrame, taken: DataFrame) -> DataFrame:
