@@ -53,7 +53,8 @@ def classify_long(
 ) -> DataFrame:
     """One row per input row and feature: ``keys..., feature, class_label``."""
     if not features:
-        raise ValueError("no features to classify")
+        none = F.lit(None).cast("string")
+        return df.select(*keys, none.alias("feature"), none.alias("class_label")).where(F.lit(False))
     structs = [
         F.struct(F.lit(f).alias("feature"), class_column(df, f, binning, prefixes).alias("class_label"))
         for f in features

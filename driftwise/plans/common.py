@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftwise.operators.binning import SPLITS_SCHEMA
 from driftwise.session import job_dir
-from driftwise.sources.readers import first_arrival, first_copy, monitored_features, read_declared, table_path
+from driftwise.sources.readers import first_arrival, monitored_features, read_declared, table_path
 
 
 def panel_rows(
@@ -29,7 +29,7 @@ def panel_rows(
         df = df.where(where)
     cols = list(dict.fromkeys(["snapshot_id", *columns]))
     df = df.select(*cols)
-    return first_copy(df, "snapshot_id") if dedupe else df
+    return df.distinct() if dedupe else df
 
 
 # Small results (feature lists, cut points) already computed in this process, keyed by
@@ -56,12 +56,16 @@ def monitored(spark: SparkSession, folder: str) -> list[str]:
     return remembered(spark, ("monitored",), [path], lambda: monitored_features(spark, path))
 
 
-def score_events(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
-    """Scoring log, each ``event_id`` once: its first arrival (earliest ``ingest_ts``)."""
+def score_events(spark: SparkSession, folder: str, columns: Sequence[Column | str], where: Column | None = None) -> DataFrame:
+    """``columns`` of the scoring log, each ``event_id`` once: its first arrival (earliest ``ingest_ts``).
+
+    Rows are cut to these columns before the shuffle, so the scan reads no others.
+    """
     df = read_declared(spark, table_path(folder, "score_log"), "score_log")
     if where is not None:
         df = df.where(where)
-    return first_arrival(df, "event_id", "ingest_ts")
+    df = df.select("event_id", F.col("ingest_ts").alias("_arrival"), *columns)
+    return first_arrival(df, "event_id", "_arrival").drop("_arrival")
 
 
 def in_year(col: str, year: int) -> Column:
@@ -70,12 +74,12 @@ def in_year(col: str, year: int) -> Column:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table (replacing only the partitions present in ``df``) and read it back.
+    """Write a table, replacing all that an earlier run stored there, and read it back.
 
     Reading the written table back cuts the lineage: later steps start from
     the stored rows instead of recomputing them.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -83,15 +87,28 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return back.select(*df.columns)
 
 
+def write_periods(df: DataFrame, path: str) -> DataFrame:
+    """Replace the periods of ``df`` in the stored history under ``path``; return this run's rows only.
+
+    Periods that the input no longer has stay in the history.
+    """
+    latest = write_table(df, f"{path}_latest", partition_by=["period"])
+    history = latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period")
+    history.parquet(path)
+    return latest
+
+
 def output_dir(spark: SparkSession, job: str, folder: str) -> str:
     return job_dir(spark, job, folder)
 
 
 def input_signature(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a stored table, to key results computed from it."""
+    """Size of a stored table and time of its newest file, to key results computed from it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    return f"{path}@{summary.getLength()}:{status.getModificationTime()}"
+    files, length, newest = fs.listFiles(hpath, True), 0, 0
+    while files.hasNext():
+        status = files.next()
+        length, newest = length + status.getLen(), max(newest, status.getModificationTime())
+    return f"{path}@{length}:{newest}"

@@ -24,7 +24,7 @@ from driftwise.operators.distribution import class_distribution, is_categorical,
 from driftwise.operators.profile import monthly_profile
 from driftwise.operators.psi import psi_by_class, psi_completed, psi_totals, top_drift
 from driftwise.operators.sampling import sample_size
-from driftwise.plans.common import in_year, monitored, output_dir, panel_rows, remembered_splits, write_table
+from driftwise.plans.common import in_year, monitored, output_dir, panel_rows, remembered_splits, write_periods, write_table
 from driftwise.sources.readers import table_path
 from driftwise.sources.schemas import FEATURE_PANEL
 
@@ -201,18 +201,15 @@ def _drift_job(spark: SparkSession, folder: str, job: str, relative_error: float
     splits = write_table(_baseline_splits(spark, folder, relative_error), f"{out}/splits")
     binning = Binning.from_splits(splits)
     rows = panel_rows(spark, folder, ["ref_date", *features])
-    current = write_table(
-        class_distribution(rows, features, binning, period=month_start("ref_date")),
-        f"{out}/period_distribution",
-        partition_by=["period"],
-    )
+    current = class_distribution(rows, features, binning, period=month_start("ref_date"))
+    current = write_periods(current, f"{out}/period_distribution")
     in_baseline = (F.col("period") >= F.lit(f"{BASELINE_YEAR}-01-01").cast("date")) & (
         F.col("period") < F.lit(f"{BASELINE_YEAR + 1}-01-01").cast("date")
     )
     baseline = write_table(pooled_from_periods(current.where(in_baseline)), f"{out}/baseline_distribution")
     psi = psi_by_class(current, baseline)
     cols = ["period", "feature", "class_label", "n", "share", "baseline_share", "psi"]
-    return write_table(psi.select(*cols), f"{out}/psi", partition_by=["period"])
+    return write_periods(psi.select(*cols), f"{out}/psi")
 
 
 def panel_drift_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +241,7 @@ def panel_profile_monthly(spark: SparkSession, folder: str) -> DataFrame:
     rows = panel_rows(spark, folder, ["ref_date", *features])
     profile = monthly_profile(rows, yyyymm("ref_date"), features)
     out = output_dir(spark, "panel_profile_monthly", folder)
-    return write_table(profile, f"{out}/profile", partition_by=["period"]).select(
+    return write_periods(profile, f"{out}/profile").select(
         "period", "feature", "mode_value", "mode_share", "null_pct"
     )
 

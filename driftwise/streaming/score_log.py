@@ -56,6 +56,9 @@ VALUE_COUNTS_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+STORED_EVENTS = T.StructType(
+    [*SCORE_LOG.fields, T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())]
+)
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ def monitor_batch(batch: DataFrame, batch_id: int, paths: MonitorPaths, binning:
     try:
         fresh = first_arrivals(batch, batch_id, paths.events, "event_id", "day", "ingest_ts")
         write_batch(fresh.select(*EVENT_COLUMNS, "day"), paths.events, batch_id, ["day"])
-        stored = spark.read.parquet(paths.events).where(F.col("batch_id") == batch_id)
+        stored = spark.read.schema(STORED_EVENTS).parquet(paths.events).where(F.col("batch_id") == batch_id)
         flat = scoring.flat_events(stored)
         days = partition_values(flat, "day")
         if not days:
@@ -133,7 +136,7 @@ def run_score_log_monitor(
     """Drain the scoring-log files under ``source`` through the monitor; resumable."""
     check_schema(spark.read.parquet(source).schema, SCORE_LOG, f"score_log at {source}")
     paths = MonitorPaths(out)
-    if not path_exists(spark, paths.baseline):
+    if not path_exists(spark, f"{paths.baseline}/_SUCCESS"):
         prepare_baseline(spark, source, paths)
     binning = Binning.from_splits(spark.read.parquet(paths.splits))
     query = (
@@ -151,16 +154,10 @@ def _monitor(spark: SparkSession, folder: str) -> MonitorPaths:
     return run_score_log_monitor(spark, table_path(folder, "score_log"), output_dir(spark, "score_log_monitor", folder))
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema).select(*columns)
-    return spark.read.parquet(path).select(*columns)
-
-
 def score_log_dedupe_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One row per scoring request, its first arrival kept."""
     paths = _monitor(spark, folder)
-    return _read(spark, paths.events, SCORE_LOG, EVENT_COLUMNS)
+    return spark.read.schema(STORED_EVENTS).parquet(paths.events).select(*EVENT_COLUMNS)
 
 
 def score_log_daily_distribution_stream(spark: SparkSession, folder: str) -> DataFrame:

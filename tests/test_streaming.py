@@ -79,3 +79,28 @@ def test_scoring_log_monitor_resumes_across_landings_without_double_counting(spa
     batch = scoring.score_log_daily_distribution(spark, str(data_root / "sf0.001"))
     stream = spark.read.parquet(paths.distribution).select(*cols)
     assert sorted(repr(tuple(r)) for r in stream.collect()) == sorted(repr(tuple(r)) for r in batch.select(*cols).collect())
+
+
+def test_ingest_goes_on_after_a_landing_without_nan_scores(spark, data_root):
+    df = read_declared(spark, str(data_root / "sf0.001" / "feature_panel.parquet"), "feature_panel")
+    work = tempfile.mkdtemp(prefix="no-nan-")
+    good = df.where(~F.isnan("score") | F.col("score").isNull())
+    good.coalesce(1).write.parquet(f"{work}/landing")
+    run_panel_ingest(spark, f"{work}/landing", f"{work}/out")
+    df.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+    run_panel_ingest(spark, f"{work}/landing", f"{work}/out")
+    assert _same(read_curated(spark, f"{work}/out/curated"), _expected(df))
+
+
+def test_monitor_starts_again_after_interrupted_first_writes(spark, data_root):
+    from pathlib import Path
+
+    from driftwise.streaming.score_log import run_score_log_monitor
+
+    source = str(data_root / "sf0.001" / "score_log.parquet")
+    work = tempfile.mkdtemp(prefix="interrupted-")
+    for table in ("events", "splits", "baseline"):  # folders as a write leaves them that stopped before its first file
+        Path(work, table, "_temporary").mkdir(parents=True)
+    paths = run_score_log_monitor(spark, source, work)
+    log = read_declared(spark, source, "score_log")
+    assert spark.read.parquet(paths.events).count() == log.select("event_id").distinct().count()
