@@ -4,9 +4,10 @@ Two fixed permutations of the 32-bit numbers make the whole signature: the
 first scatters the shingles, the second is read at circularly shifted places,
 one shift per coordinate. Texts that agree on a band of coordinates meet in a
 bucket. Texts with the same shingle set are one node from the start, and no
-bucket is expanded into all its pairs: first every member is compared with the
-one whose signature is nearest, and then only with members that are still in
-other components.
+bucket is expanded into all its pairs: first its members are joined into a tree
+of nearest signatures and the tree's pairs are confirmed. Buckets that are then
+still in several components get the whole sets of their members, and the task
+that compares them returns links only.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ BANDS, BAND_ROWS = 32, 4  # a pair at similarity 0.75 is missed once in 190,000
 SIMILAR_PERCENT = 75
 # A pair at 0.75 agrees on fewer than half of the 128 coordinates once in ten billion times.
 LEAST_AGREEMENT = BANDS * BAND_ROWS // 2
-SLICE_ROWS = 2048  # members of a bucket compared in one task; larger buckets are cut into pairs of slices
+SLICE_ROWS = 2048  # members of a bucket compared in one task; larger buckets are cut into slices
+SLICE_SHINGLES = 500_000  # and so many shingles where whole sets are compared
 MOST_BROADCAST_ROWS = 1_000_000  # beyond so many texts with candidates, their sets are found by a shuffle
 _SHIFT = 0x9E3779B1
 
@@ -128,28 +130,53 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _bucket_pairs(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-    """Pairs of a bucket's members in different components that agree on enough coordinates.
-
-    ``nearest`` asks for one pair per member only, the one that agrees most.
-    """
-    low, high, nearest = key[1].as_py(), key[2].as_py(), group.column("nearest")[0].as_py()
-    nodes, roots = group.column("node").to_numpy(), group.column("root").to_numpy()
-    slices = group.column("slice").to_numpy()
+def _nearest_pairs(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+    """Join a bucket's members into a tree, each to the one that agrees most among those already in it."""
+    nodes = group.column("node").to_numpy()
     marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint8).reshape(len(nodes), -1)
-    right = np.flatnonzero(slices == high)
-    found = [np.zeros((0, 2), np.int64)]
-    for i in np.flatnonzero(slices == low):
-        others = right[roots[right] != roots[i]]
-        agree = (marks[others] == marks[i]).sum(1)
-        if nearest and len(others):
-            agree = np.where(np.arange(len(others)) == agree.argmax(), agree, 0)
-        others = others[agree >= LEAST_AGREEMENT]
-        found.append(np.column_stack([np.full(len(others), nodes[i]), nodes[others]]))
-    pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
+    outside, best, partner = np.ones(len(nodes), bool), np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.int64)
+    at, pairs = 0, [np.zeros((0, 2), np.int64)]
+    for _ in range(len(nodes) - 1):
+        outside[at], best[at] = False, -1
+        agree = (marks == marks[at]).sum(1)
+        nearer = outside & (agree >= best)
+        best[nearer], partner[nearer] = agree[nearer], at
+        at = int(best.argmax())
+        if best[at] >= LEAST_AGREEMENT:
+            pairs.append(np.sort(nodes[[at, partner[at]]])[None])
+    pairs = np.concatenate(pairs)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def _bucket_links(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+    """Compare whole sets of two slices of a bucket; return one link for each two components that it joins."""
+    group = group.sort_by("slice")
+    nodes, roots, slices = (group.column(c).to_numpy() for c in ("node", "root", "slice"))
+    sets = group.column("shingles").to_pylist()
+    sizes = np.array([len(s) // 6 for s in sets])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    distinct, shingles = np.unique(_numbers(b"".join(sets)), return_inverse=True)
+    left = np.searchsorted(slices, key[1].as_py(), "right")
+    right = np.searchsorted(slices, key[2].as_py())
+    others, starts = shingles[bounds[right] :], bounds[right:-1] - bounds[right]
+    own, roots, links = np.zeros(len(distinct), np.int64), roots.copy(), []
+    for i in range(left if right < len(nodes) else 0):
+        apart = roots[right:] != roots[i]
+        if not apart.any():
+            continue
+        mine = shingles[bounds[i] : bounds[i + 1]]
+        own[mine] = 1
+        both = np.add.reduceat(own[others], starts)
+        own[mine] = 0
+        similar = 100 * both >= SIMILAR_PERCENT * (sizes[i] + sizes[right:] - both)
+        found = right + np.flatnonzero(apart & similar)
+        joined, first = np.unique(roots[found], return_index=True)
+        links += [(nodes[i], nodes[j]) for j in found[first]]
+        roots[np.isin(roots, joined)] = roots[i]
+    links = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group texts whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
 
@@ -172,14 +199,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marks = nodes.select("node", "marks")
     members = stored(members.join(buckets, "bucket").join(marks, "node"), "members")
 
-    def proposed(rooted: DataFrame, nearest: bool) -> DataFrame:
-        slices = F.ceil(F.col("n") / SLICE_ROWS).cast("int")
-        own = F.pmod(F.xxhash64("node"), slices).cast("int").alias("slice")
-        other = F.explode(F.sequence(F.lit(0), slices - 1)).alias("other")
-        spread = rooted.select("bucket", "node", "root", "marks", F.lit(nearest).alias("nearest"), own, other)
-        spread = spread.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        return spread.groupBy("bucket", "low", "high").applyInArrow(_bucket_pairs, "a long, b long").distinct()
-
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "row"), "node")
         wanted = stored(wanted, "wanted")
@@ -195,16 +214,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     twos = twos.where(_agreement()("x", "y") >= LEAST_AGREEMENT).select("a", "b")
     larger = members.where("n > 2")
-    pairs = stored(twos.unionByName(proposed(larger.withColumn("root", F.col("node")), True)).distinct(), "pairs")
-    links = confirmed(pairs)
+    # The first slice of a bucket goes with each of the others.
+    slices = F.ceil(F.col("n") / SLICE_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("node"), slices).cast("int")
+    near = F.when(own == 0, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(own))
+    near = larger.select("bucket", "node", "marks", F.explode(near).alias("slice"))
+    near = near.groupBy("bucket", "slice").applyInArrow(_nearest_pairs, "a long, b long")
+    links = confirmed(stored(twos.unionByName(near).distinct(), "pairs"))
 
     # Members of a bucket that are not yet all in one component are compared across components.
     roots = connected_components(links)
-    rooted = larger.join(roots.toDF("node", "root"), "node", "left")
+    rooted = larger.select("bucket", "node").join(roots.toDF("node", "root"), "node", "left")
     rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")), "rooted")
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    more = proposed(rooted.join(mixed.select("bucket"), "bucket"), False)
-    links = links.unionByName(confirmed(stored(more.join(pairs, ["a", "b"], "left_anti"), "pairs")))
+    rooted = rooted.join(mixed.select("bucket"), "bucket").join(nodes.select("node", "row"), "node")
+    rooted = rooted.join(sketches.select("row", "n_shingles", "shingles"), "row")
+    weight = F.sum(F.col("n_shingles") / SLICE_SHINGLES + 1 / SLICE_ROWS)
+    slices = stored(rooted.groupBy("bucket").agg(F.ceil(weight).cast("int").alias("slices")), "slices")
+    own = F.pmod(F.xxhash64("node"), "slices").cast("int").alias("slice")
+    other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other")
+    spread = rooted.join(slices, "bucket").select("bucket", "node", "root", "shingles", own, other)
+    spread = spread.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+    more = spread.groupBy("bucket", "low", "high").applyInArrow(_bucket_links, "a long, b long")
+    links = links.unionByName(stored(more, "more"))
 
     roots = connected_components(links)
     grouped = sketches.select("doc_id", "n_shingles", "node", "row").join(roots.toDF("node", "root"), "node", "left")

@@ -74,15 +74,31 @@ def test_golomb_round_trip():
         assert exact_dedup.golomb_decode(*exact_dedup.golomb_encode(np.array(values))).tolist() == list(values)
 
 
-def test_near_duplicates(docs, texts):
+def near_duplicates_by_brute_force(texts):
     sets = {}
     for i, t in texts:
         w = words(t)
         sets[i] = {tuple(w[k : k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set())
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    want = components_of(sets, linked)
+    return {i: (len(sets[i]), c, c == i) for i, c in components_of(sets, linked).items()}
+
+
+def test_near_duplicates(docs, texts):
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in minhash_dedup.near_duplicates(docs).collect()}
+    assert found == near_duplicates_by_brute_force(texts)
+
+
+def test_near_duplicates_that_share_a_long_passage(spark, monkeypatch):
+    """Texts around the limit of similarity, in buckets that are cut into several slices."""
+    monkeypatch.setattr(minhash_dedup, "SLICE_ROWS", 16)
+    rng = random.Random(3)
+    passage = [f"w{k}" for k in range(80)]
+    texts = [(i, " ".join(passage + [f"own{rng.randrange(10**6)}" for _ in range(rng.randrange(4, 40))])) for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in minhash_dedup.near_duplicates(docs).collect()}
-    assert found == {i: (len(sets[i]), c, c == i) for i, c in want.items()}
+    want = near_duplicates_by_brute_force(texts)
+    assert found == want
+    assert 1 < len({c for _, c, _ in want.values()}) < len(texts)
 
 
 def test_repeated_passages(docs, texts):
