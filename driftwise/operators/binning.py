@@ -1,29 +1,25 @@
 """Quantile cut points, labelled bins and bin assignment.
 
-Exact quantiles are found without gathering a feature's values in one task:
-
-1. one aggregate counts the values of every group and takes a quantile sketch
-   at ``p - m`` and ``p + m`` for each probability ``p``, bracketing the wanted
-   value;
-2. one aggregate counts, per group and probability, the values below the
-   bracket and inside it, which proves the bracket holds the wanted rank (a
-   bracket that does not is widened) and bounds the work of the last step;
-   brackets holding too many values are narrowed with a sketch of their own;
-3. only the distinct values inside the brackets are ranked, by a running sum
-   over their counts, and the first whose cumulative count reaches the rank
-   is the quantile.
+Exact quantiles are found without gathering a group's values in one task:
+
+1. a quantile sketch per group proposes edges a little below and above each
+   wanted quantile;
+2. one aggregate counts the values between neighbouring edges, which tells
+   between which two each wanted rank lies, however good the edges are;
+3. only the distinct values of those intervals are ranked, by running sums in
+   up to 1,024 pieces of each interval on top of running sums over the pieces.
 
 The quantile of probability ``p`` over ``N`` values is the smallest value ``v``
-with at least ``p * N`` values ``<= v``; ranks are computed in exact integer
-arithmetic. Only the cut points (a few per group) reach the driver.
+with at least ``p * N`` values ``<= v``; ranks are whole numbers throughout.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -44,8 +40,8 @@ NAN_LABEL = "NaN"
 
 INF = float("inf")
 
-# Probability grid of the sketch that narrows oversized brackets.
-_NARROW_GRID = 64
+# Pieces of an interval that are ranked in separate tasks.
+PIECES = 1024
 
 SPLITS_SCHEMA = T.StructType(
     [T.StructField("feature", T.StringType()), T.StructField("splits", T.ArrayType(T.DoubleType()))]
@@ -63,219 +59,67 @@ def numeric_columns(df: DataFrame, columns: Iterable[str]) -> list[str]:
 
 
 def feature_values(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Long table ``keys..., feature, value`` of the non-NULL, non-NaN values as doubles."""
+    """Long table ``keys..., feature, value`` of the values as doubles, NaN as NULL."""
     structs = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]
     long = df.select(*keys, F.inline(F.array(*structs)))
-    return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-
-
-def _rank(p: Fraction, n: int) -> int:
-    """Smallest rank r with r >= p * n, at least 1."""
-    return max(1, -((-p.numerator * n) // p.denominator))
-
-
-@dataclass
-class _Bracket:
-    key: tuple
-    k: int
-    rank: int
-    lo: float
-    hi: float
-    below: int = -1
-    inside: int = -1
-    proven: bool = False
-    settled: bool = False
-
-
-def _bracket_df(spark, keys: Sequence[str], key_types: Sequence[T.DataType], brackets: list[_Bracket]) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField(k, t) for k, t in zip(keys, key_types)]
-        + [
-            T.StructField("_k", T.IntegerType()),
-            T.StructField("_rank", T.LongType()),
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_hi", T.DoubleType()),
-        ]
-    )
-    rows = [(*b.key, b.k, b.rank, b.lo, b.hi) for b in brackets]
-    return spark.createDataFrame(rows, schema)
+    return long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
 
 
-def exact_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    probabilities: Sequence[Fraction] = DECILES,
-    accuracy: int = 10_000,
-    max_candidates: int = 2_000_000,
-) -> dict[tuple, tuple[int, list[float]]]:
-    """Exact quantiles of ``value`` per group of ``keys``.
-
-    ``values`` holds the key columns and a double ``value`` without NULL or
-    NaN. Returns ``{key tuple: (count, [quantile per probability])}``; groups
-    without values are absent.
-    """
-    spark = values.sparkSession
-    probs = [Fraction(p) for p in probabilities]
-    key_types = [values.schema[k].dataType for k in keys]
-    values = values.select(*keys, "value").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        margin = 3.0 / accuracy
-        lo_p = [max(0.0, float(p) - margin) for p in probs]
-        hi_p = [min(1.0, float(p) + margin) for p in probs]
-        stats = (
-            values.groupBy(*keys)
-            .agg(
-                F.count(F.lit(1)).alias("_n"),
-                F.percentile_approx("value", lo_p + hi_p, accuracy).alias("_q"),
-            )
-            .collect()
-        )
-        counts: dict[tuple, int] = {}
-        brackets: list[_Bracket] = []
-        for row in stats:
-            key = tuple(row[k] for k in keys)
-            n, q = row["_n"], row["_q"]
-            counts[key] = n
-            for k, p in enumerate(probs):
-                if n <= max_candidates:
-                    # a small group is ranked whole: its bracket is everything, proven by the count
-                    brackets.append(_Bracket(key, k, _rank(p, n), -INF, INF, 0, n, True))
-                    continue
-                lo = q[k] if lo_p[k] > 0 else -INF
-                hi = q[len(probs) + k] if hi_p[k] < 1 else INF
-                brackets.append(_Bracket(key, k, _rank(p, n), lo, hi))
-        if not brackets:
-            return {}
-
-        for _ in range(8):
-            if all(b.proven for b in brackets):
-                break
-            bdf = F.broadcast(_bracket_df(spark, keys, key_types, brackets))
-            joined = values.join(bdf, on=list(keys))
-            sizes = (
-                joined.groupBy(*keys, "_k")
-                .agg(
-                    F.count_if(F.col("value") < F.col("_lo")).alias("_below"),
-                    F.count_if(F.col("value") <= F.col("_hi")).alias("_upto"),
-                )
-                .collect()
-            )
-            by_id = {(tuple(r[k] for k in keys), r["_k"]): r for r in sizes}
-            changed = False
-            narrow: list[_Bracket] = []
-            for b in brackets:
-                if b.proven:
-                    continue
-                r = by_id[(b.key, b.k)]
-                below, upto = r["_below"], r["_upto"]
-                if below >= b.rank:
-                    b.lo, changed = -INF, True
-                elif upto < b.rank:
-                    b.hi, changed = INF, True
-                else:
-                    b.below, b.inside = below, upto - below
-                    if b.inside > max_candidates and b.lo < b.hi and not b.settled:
-                        narrow.append(b)
-            if changed:
-                continue
-            if not narrow:
-                break
-            before = [(b.lo, b.hi) for b in narrow]
-            _narrow(values, keys, narrow, accuracy)
-            for b, old in zip(narrow, before):
-                # a bracket of one heavily repeated value cannot shrink; its rows group into few values
-                b.settled = (b.lo, b.hi) == old
-        else:
-            raise RuntimeError("quantile brackets did not settle")
-
-        return _pick(values, keys, key_types, brackets, counts, len(probs))
-    finally:
-        values.unpersist()
-
-
-def _pick(
-    values: DataFrame,
-    keys: Sequence[str],
-    key_types: Sequence[T.DataType],
-    brackets: list[_Bracket],
-    counts: dict[tuple, int],
-    n_probs: int,
-) -> dict[tuple, tuple[int, list[float]]]:
-    """Rank the distinct values inside the proven brackets and read off the quantiles.
-
-    Brackets of a group with the same edges are ranked once. Each distinct
-    value knows the cumulative count before and through it, and emits only
-    the target ranks falling in between, so no row is repeated per rank.
-    """
-    spark = values.sparkSession
-    merged: dict[tuple, list[_Bracket]] = {}
-    for b in brackets:
-        merged.setdefault((b.key, b.lo, b.hi), []).append(b)
-    rows = []
-    for i, ((key, lo, hi), group) in enumerate(merged.items()):
-        targets = [(b.k, b.rank) for b in group]
-        rows.append((*key, i, lo, hi, group[0].below, targets))
-    schema = T.StructType(
-        [T.StructField(k, t) for k, t in zip(keys, key_types)]
-        + [
-            T.StructField("_b", T.IntegerType()),
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_hi", T.DoubleType()),
-            T.StructField("_below", T.LongType()),
-            T.StructField(
-                "_targets",
-                T.ArrayType(T.StructType([T.StructField("k", T.IntegerType()), T.StructField("rank", T.LongType())])),
-            ),
-        ]
-    )
-    # one row per distinct bracket: at most (groups x probabilities), a size known on the driver
-    bdf = F.broadcast(spark.createDataFrame(rows, schema))
-    counted = (
-        values.join(bdf.select(*keys, "_b", "_lo", "_hi"), on=list(keys))
-        .where((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi")))
-        .groupBy(*keys, "_b", "value")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .join(bdf.select(*keys, "_b", "_below", "_targets"), on=[*keys, "_b"])
-    )
-    running = Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counted.withColumn("_cum", F.col("_below") + F.sum("_c").over(running))
-    hits = cum.select(
-        *keys,
-        "value",
-        F.explode(
-            F.filter("_targets", lambda t: (t["rank"] > F.col("_cum") - F.col("_c")) & (t["rank"] <= F.col("_cum")))
-        ).alias("_t"),
-    )
-    found = {(tuple(r[k] for k in keys), r["_k"]): r["value"] for r in hits.select(*keys, "value", F.col("_t.k").alias("_k")).collect()}
-    return {key: (n, [found[(key, k)] for k in range(n_probs)]) for key, n in counts.items()}
+def _targets(probabilities: Sequence[Fraction]) -> Column:
+    """Per probability its place and rank: the smallest rank r >= p * values, at least 1."""
+    ranks = [F.expr(f"greatest(1L, ({p.numerator}L * values + {p.denominator - 1}L) div {p.denominator}L)") for p in probabilities]
+    return F.array(*[F.struct(F.lit(k).alias("k"), rank.alias("rank")) for k, rank in enumerate(ranks)])
 
 
-def _narrow(values: DataFrame, keys: Sequence[str], brackets: list[_Bracket], accuracy: int) -> None:
-    """Shrink oversized brackets with one grouped sketch over the values inside them.
+def exact_quantiles(
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[Fraction] = DECILES, accuracy: int = 10_000
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group: ``keys..., values, quantiles``.
 
-    The sketch takes a fixed grid of probabilities inside every bracket; each
-    bracket keeps the grid cell around its own relative target, about a
-    sixtieth of its values. The next verification pass proves the new bracket.
+    ``values`` holds the key columns, without NULL, and a double ``value``
+    without NaN. NULL values are not counted; a group that has no others gets
+    ``values`` 0 and an empty array. The result is computed once and cached.
     """
-    spark = values.sparkSession
-    key_types = [values.schema[k].dataType for k in keys]
-    grid = [j / _NARROW_GRID for j in range(_NARROW_GRID + 1)]
-    bdf = F.broadcast(_bracket_df(spark, keys, key_types, brackets))
-    inside = values.join(bdf, on=list(keys)).where(
-        (F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))
-    )
-    rows = inside.groupBy(*keys, "_k").agg(F.percentile_approx("value", grid, accuracy).alias("_q")).collect()
-    sketch = {(tuple(r[k] for k in keys), r["_k"]): r["_q"] for r in rows}
+    keys, probs = list(keys), [Fraction(p) for p in probabilities]
     margin = 3.0 / accuracy
-    for b in brackets:
-        q = sketch[(b.key, b.k)]
-        target = (b.rank - b.below) / b.inside
-        lo_j = math.floor((target - margin) * _NARROW_GRID)
-        hi_j = math.ceil((target + margin) * _NARROW_GRID)
-        if lo_j > 0:
-            b.lo = q[lo_j]
-        if hi_j < _NARROW_GRID:
-            b.hi = q[hi_j]
+    wanted = sorted({min(1.0, max(0.0, float(p) + side)) for p in probs for side in (-margin, margin)})
+    values = values.select(*keys, "value").persist(StorageLevel.MEMORY_AND_DISK)
+    sketch = F.percentile_approx("value", wanted, accuracy).alias("_edges")
+    # Cached tables have a known size, by which Spark decides whether a join broadcasts them.
+    groups = values.groupBy(*keys).agg(F.count("value").alias("values"), sketch).persist()
+    groups.count()
+
+    interval = reduce(add, [(F.col("_edges")[i] < F.col("value")).cast("int") for i in range(len(wanted))])
+    placed = values.where("value is not null").join(groups, keys).select(*keys, "values", interval.alias("_interval"), "value")
+    sizes = placed.groupBy(*keys, "values", "_interval").agg(
+        F.count("*").alias("_size"), F.min("value").alias("_low"), F.max("value").alias("_high")
+    )
+    upto = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_interval"))
+    sizes = sizes.withColumn("_before", upto - F.col("_size")).withColumn("_targets", _targets(probs))
+    held = F.filter("_targets", lambda t: (t["rank"] > F.col("_before")) & (t["rank"] <= F.col("_before") + F.col("_size")))
+    sizes = sizes.withColumn("_targets", held).where(F.size("_targets") > 0).drop("values", "_size").persist()
+    sizes.count()
+
+    # Pieces ascend with the value; where infinities leave no number, the value is in the last one.
+    share = (F.col("value") - F.col("_low")) / F.nullif(F.col("_high") - F.col("_low"), F.lit(0.0))
+    piece = F.when(F.isnan(share), PIECES).otherwise(F.coalesce(F.floor(share * PIECES), F.lit(0))).cast("int")
+    inside = placed.join(sizes, [*keys, "_interval"]).groupBy(*keys, "_interval", piece.alias("_piece"), "value")
+    inside = inside.agg(F.count("*").alias("_count"), F.first("_before").alias("_before"), F.first("_targets").alias("_targets"))
+    pieces = inside.groupBy(*keys, "_interval", "_piece").agg(F.sum("_count").alias("_size"))
+    upto = F.sum("_size").over(Window.partitionBy(*keys, "_interval").orderBy("_piece"))
+    pieces = pieces.select(*keys, "_interval", "_piece", (upto - F.col("_size")).alias("_earlier"))
+    running = F.sum("_count").over(Window.partitionBy(*keys, "_interval", "_piece").orderBy("value"))
+    ranked = inside.withColumn("_upto", running).join(pieces, [*keys, "_interval", "_piece"])
+    ranked = ranked.withColumn("_upto", F.col("_upto") + F.col("_earlier") + F.col("_before"))
+    hit = F.filter("_targets", lambda t: (t["rank"] > F.col("_upto") - F.col("_count")) & (t["rank"] <= F.col("_upto")))
+    hits = ranked.select(*keys, "value", F.explode(hit).alias("_hit"))
+    found = hits.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_hit.k", "value")))["value"].alias("quantiles"))
+    quantiles = F.coalesce("quantiles", F.array().cast("array<double>")).alias("quantiles")
+    result = groups.join(found, keys, "left").select(*keys, "values", quantiles).persist()
+    result.count()
+    for used in (sizes, groups, values):
+        used.unpersist()
+    return result
 
 
 def approx_quantiles(
@@ -289,12 +133,12 @@ def approx_quantiles(
     rows = (
         values.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("_n"),
+            F.count("value").alias("_n"),
             F.percentile_approx("value", [float(p) for p in probabilities], accuracy).alias("_q"),
         )
         .collect()
     )
-    return {tuple(r[k] for k in keys): (r["_n"], list(r["_q"])) for r in rows}
+    return {tuple(r[k] for k in keys): (r["_n"], list(r["_q"] or [])) for r in rows}
 
 
 def splits_from_cuts(cuts: Iterable[float]) -> list[float]:
@@ -323,10 +167,11 @@ def quantile_splits(
         return spark.createDataFrame([], SPLITS_SCHEMA)
     values = feature_values(df, features)
     if relative_error == 0:
-        found = exact_quantiles(values, ["feature"], probabilities)
+        found = {r.feature: r.quantiles for r in exact_quantiles(values, ["feature"], probabilities).collect()}
     else:
-        found = approx_quantiles(values, ["feature"], probabilities, relative_error)
-    rows = [(f, splits_from_cuts(found[(f,)][1]) if (f,) in found else [-INF, INF]) for f in features]
+        approximate = approx_quantiles(values, ["feature"], probabilities, relative_error)
+        found = {f: cuts for (f,), (_, cuts) in approximate.items()}
+    rows = [(f, splits_from_cuts(found.get(f, []))) for f in features]
     return spark.createDataFrame(rows, SPLITS_SCHEMA)
 
 
@@ -341,25 +186,8 @@ def grouped_quantiles(
     Quantiles are listed in probability order and not deduplicated; a group
     whose column has no values gets an empty array and ``values`` 0.
     """
-    spark = df.sparkSession
     features = numeric_columns(df, columns)
-    key_fields = [df.schema[k] for k in keys]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in key_fields]
-        + [
-            T.StructField("feature", T.StringType()),
-            T.StructField("values", T.LongType()),
-            T.StructField("quantiles", T.ArrayType(T.DoubleType())),
-        ]
-    )
-    groups = [tuple(r) for r in df.select(*keys).distinct().collect()]
-    found = exact_quantiles(feature_values(df, features, keys), [*keys, "feature"], probabilities)
-    rows = []
-    for g in groups:
-        for f in features:
-            n, q = found.get((*g, f), (0, []))
-            rows.append((*g, f, n, q))
-    return spark.createDataFrame(rows, schema)
+    return exact_quantiles(feature_values(df, features, keys), [*keys, "feature"], probabilities)
 
 
 def bin_ranges(splits: DataFrame) -> DataFrame:

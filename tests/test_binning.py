@@ -46,23 +46,25 @@ def test_splits_golden_cases(spark):
 def test_exact_quantiles_equal_brute_force_whatever_the_partitioning(spark, values, parts):
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(parts)
     want = [brute_quantile(values, k) for k in range(1, 10)]
-    whole = exact_quantiles(feature_values(df, ["x"]), ["feature"])
-    bracketed = exact_quantiles(feature_values(df, ["x"]), ["feature"], accuracy=20, max_candidates=1)
-    assert whole[("x",)] == (len(values), want)
-    assert bracketed[("x",)] == (len(values), want)
+    for accuracy in (10_000, 5):
+        found = exact_quantiles(feature_values(df, ["x"]), ["feature"], accuracy=accuracy).first()
+        assert (found["values"], found.quantiles) == (len(values), want)
 
 
-def test_exact_quantiles_narrow_oversized_brackets(spark):
+def test_exact_quantiles_of_tied_and_infinite_values_per_group(spark):
     rnd = random.Random(3)
-    values = [rnd.random() for _ in range(3000)] + [0.5] * 500
-    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
-    found = exact_quantiles(feature_values(df, ["x"]), ["feature"], accuracy=50, max_candidates=40)
-    assert found[("x",)][1] == [brute_quantile(values, k) for k in range(1, 10)]
-
-
-def test_exact_quantiles_ignore_nan_and_null(spark):
-    df = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (2.0,)], "x double")
-    assert exact_quantiles(feature_values(df, ["x"]), ["feature"])[("x",)][0] == 2
+    groups = {
+        "tied": [rnd.random() for _ in range(3000)] + [0.5] * 500,
+        "infinite": [-INF] * 30 + [rnd.gauss(0, 1e300) for _ in range(50)] + [1.7e308, -1.7e308] + [INF] * 40,
+        "skewed": [10.0 ** rnd.randrange(300) for _ in range(400)],
+        "one": [7.0],
+    }
+    rows = [(g, v) for g, vs in groups.items() for v in vs] + [("none", None), ("none", float("nan")), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(3)
+    for accuracy in (10_000, 20):
+        found = exact_quantiles(feature_values(df, ["x"], ["g"]), ["g", "feature"], accuracy=accuracy).collect()
+        want = {g: (len(vs), [brute_quantile(vs, k) for k in range(1, 10)]) for g, vs in groups.items()}
+        assert {r.g: (r["values"], r.quantiles) for r in found} == want | {"none": (0, [])}
 
 
 def test_bin_labels(spark):
