@@ -180,12 +180,13 @@ def test_similar_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 12))
     rows = [(i, (centres[i % 30] + rng.normal(size=12) * 0.12).tolist()) for i in range(300)]
+    rows += [(300 + i, rows[i % 3][1]) for i in range(40)]
     odd = [(900, None), (901, [0.0] * 12), (902, [float("nan")] * 12), (903, [None] * 12), (904, [1.0, 2.0]), (905, [])]
     found = embedding_dedup.similar_vectors(spark.createDataFrame([*rows, rows[0], *odd], "vec_id long, embedding array<double>"))
     unit = np.array([v for _, v in rows])
     unit /= np.linalg.norm(unit, axis=1)[:, None]
     near = unit @ unit.T >= 0.95
-    want = components_of(range(300), [(int(a), int(b)) for a, b in np.argwhere(near) if a < b])
+    want = components_of(range(340), [(int(a), int(b)) for a, b in np.argwhere(near) if a < b])
     want = {i: (int(near[i].sum()) - 1, c, c == i) for i, c in want.items()} | {i: (0, i, True) for i, _ in odd}
     assert {r.vec_id: tuple(r[1:]) for r in found.collect()} == want
 
