@@ -166,11 +166,9 @@ def with_quality(measured: DataFrame, model: Discriminant) -> DataFrame:
 def text_quality_score(model: Discriminant):
     """A column function that gives each whole text its ``score``, for use without an id."""
 
-    @F.pandas_udf("double")
-    def score(column):
-        import pandas as pd
-
-        parts = [model.scores(text_statistics(texts)) for texts in text_chunks(pa.array(column, pa.large_string()))]
-        return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        parts = [model.scores(text_statistics(texts)) for texts in text_chunks(column)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return score

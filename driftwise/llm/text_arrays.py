@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21  # text handled at once; the arrays made from it take about fifty times as much
+CHUNK_BYTES = 1 << 19  # text handled at once; the arrays made from it take about fifty times as much
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
