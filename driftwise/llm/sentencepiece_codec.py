@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from driftwise.llm.text_arrays import Texts, text_chunks
 
 MARK = "▁"  # how pieces write a space
-REMEMBERED_WORDS = 400_000  # distinct words whose encoding a task keeps; later ones are encoded again in each chunk
+REMEMBERED_WORDS = 50_000  # distinct words whose encoding a task keeps; later ones are encoded again in each chunk
 
 
 def _byte_ends(text: str) -> np.ndarray:
@@ -43,7 +44,7 @@ class PieceCodec:
         from sentencepiece import sentencepiece_model_pb2
 
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.normaliser = sentencepiece.SentencePieceNormalizer(model_proto=model)
+        self.model = model
         parts = sentencepiece_model_pb2.ModelProto.FromString(model)
         rules, texts = parts.normalizer_spec, [p.piece for p in parts.pieces]
         self.by_word = (
@@ -64,6 +65,13 @@ class PieceCodec:
         self.space = self.pieces.piece_to_id(MARK)
         self.known: dict[int, bytes] = {}
 
+    @cached_property
+    def normaliser(self):
+        """Loaded only for texts or models whose words cannot be encoded one by one."""
+        import sentencepiece
+
+        return sentencepiece.SentencePieceNormalizer(model_proto=self.model)
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of whole texts, end to end, and the bounds between the texts."""
         data, offsets = texts.data, texts.offsets

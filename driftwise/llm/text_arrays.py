@@ -91,3 +91,4 @@ def text_chunks(column: pa.Array, lower: bool = False, size: int = CHUNK_BYTES)
         to = min(to, len(column))
         yield Texts(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], at, lower)
         at = to
+    pa.default_memory_pool().release_unused()
