@@ -77,7 +77,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     are not read. ``thread`` is the id of the message a conversation starts
     with and ``depth`` the number of replies between; every message comes after
     the one it answers. A message without quotes, or whose quotes match no
-    earlier message, starts a conversation. Null text counts as empty. A
+    earlier message, starts a conversation; so does one without ``scope`` or ``sent``,
+    which no other message is linked to. Null text counts as empty. A
     paragraph that many messages share belongs to the first of them.
     """
     kinds = dict(messages.dtypes)
@@ -85,7 +86,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     schema += ", own string, paragraphs array<struct<level:int,hash:long,chars:long>>"
     parsed = stored(messages.select("scope", "id", "sent", "text").mapInArrow(_parse, schema), "messages")
     parts = parsed.select("scope", "id", "sent", F.inline("paragraphs"))
-    first = parts.where("level = 0").groupBy("scope", "hash").agg(F.min(F.struct("sent", "id")).alias("by"))
+    first = parts.where("level = 0 and sent is not null").groupBy("scope", "hash").agg(F.min(F.struct("sent", "id")).alias("by"))
     quoted = parts.where("level > 0").groupBy("scope", "id", "sent", "level", "hash").agg(F.sum("chars").alias("chars"))
     candidates = quoted.join(first, ["scope", "hash"]).where("by.sent < sent").groupBy("id", "level", "by").agg(F.sum("chars").alias("chars"))
     best = F.max(F.struct((-F.col("level")).alias("near"), "chars", "by")).alias("best")
