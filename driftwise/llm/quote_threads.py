@@ -1,8 +1,8 @@
 """Conversations from messages that quote each other.
 
 A message's lines are parsed by quote level (``>``, ``> >``, ...). Paragraphs
-are normalised and hashed; a quoted paragraph leads to the message that first
-wrote it. The message quoted at the lowest level, with most characters, is the
+are normalised and hashed; a quoted paragraph leads to the message that
+wrote it last before. The message quoted at the lowest level, with most characters, is the
 one replied to. Following replies upwards gives every message its conversation
 and its depth, and the text that stays is the author's own.
 """
@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwise.llm.workspace import stored
@@ -69,6 +69,27 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(arrays, names=["scope", "id", "sent", "own", "paragraphs"])
 
 
+def _last_author(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """Add ``by``, the latest message before each quote that wrote the quoted paragraph.
+
+    Quotes and authors are sorted together and cut into slices, so a paragraph
+    that very many messages share spreads over tasks; each slice learns from
+    the ones before it who wrote its paragraphs last.
+    """
+    events = quoted.unionByName(written, allowMissingColumns=True).repartitionByRange("scope", "hash", "sent")
+    events = stored(events.withColumn("slice", F.spark_partition_id()), "quotes")
+    paragraph = ["scope", "hash"]
+    author = F.when(F.col("author").isNotNull(), F.struct("sent", F.col("author").alias("id")))
+    # At one time, quotes come before authors: nobody quotes what is sent at the same moment.
+    upto = Window.partitionBy("slice", *paragraph).orderBy("sent", F.col("author").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    within = events.withColumn("here", F.last(author, ignorenulls=True).over(upto)).where("author is null")
+    slices = events.groupBy("slice", *paragraph).agg(F.max(author).alias("latest"))
+    earlier = Window.partitionBy(*paragraph).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.withColumn("carried", F.last("latest", ignorenulls=True).over(earlier)).where("carried is not null")
+    joined = within.join(carried.drop("latest"), ["slice", *paragraph], "left")
+    return joined.select(*quoted.columns, F.coalesce("here", "carried").alias("by"))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Order messages by reply: ``scope, id, sent, reply_to, thread, depth, text``, sorted that way.
 
@@ -79,16 +100,16 @@ def link_replies(messages: DataFrame) -> DataFrame:
     the one it answers. A message without quotes, or whose quotes match no
     earlier message, starts a conversation; so does one without ``scope`` or ``sent``,
     which no other message is linked to. Null text counts as empty. A
-    paragraph that many messages share belongs to the first of them.
+    quoted paragraph that several earlier messages wrote belongs to the latest of them.
     """
     kinds = dict(messages.dtypes)
     schema = ", ".join(f"{c} {kinds[c]}" for c in ("scope", "id", "sent"))
     schema += ", own string, paragraphs array<struct<level:int,hash:long,chars:long>>"
     parsed = stored(messages.select("scope", "id", "sent", "text").mapInArrow(_parse, schema), "messages")
     parts = parsed.select("scope", "id", "sent", F.inline("paragraphs"))
-    first = parts.where("level = 0 and sent is not null").groupBy("scope", "hash").agg(F.min(F.struct("sent", "id")).alias("by"))
     quoted = parts.where("level > 0").groupBy("scope", "id", "sent", "level", "hash").agg(F.sum("chars").alias("chars"))
-    candidates = quoted.join(first, ["scope", "hash"]).where("by.sent < sent").groupBy("id", "level", "by").agg(F.sum("chars").alias("chars"))
+    written = parts.where("level = 0 and sent is not null").groupBy("scope", "hash", "sent").agg(F.min("id").alias("author"))
+    candidates = _last_author(quoted, written).where("by is not null").groupBy("id", "level", "by").agg(F.sum("chars").alias("chars"))
     best = F.max(F.struct((-F.col("level")).alias("near"), "chars", "by")).alias("best")
     replies = candidates.groupBy("id").agg(best).select("id", F.col("best.by.id").alias("reply_to"))
     linked = stored(parsed.select("id").join(replies, "id", "left"), "replies")

@@ -228,6 +228,29 @@ def test_replies_are_linked_by_their_quotes(spark):
     assert [r.text for r in found][1:3] == ["Monday is fine.", "Good."]
 
 
+def test_a_repeated_message_is_answered_where_it_was_last_written(spark):
+    # Made-up messages: one short text again and again, each time with a reply; two are sent at the same moment.
+    rows = [(1, f"m{i:03}", i, "Thanks." if i % 2 == 0 else f"> Thanks.\nReply {i}") for i in range(200)]
+    rows += [(1, "same", 7, "Thanks."), (2, "other", 9, "Thanks."), (1, "undated", None, "Thanks."), (None, "x", 3, "> Thanks.")]
+    messages = spark.createDataFrame(rows, "scope long, id string, sent long, text string")
+    found = {r.id: r.reply_to for r in quote_threads.link_replies(messages).collect()}
+    want = {r[1]: f"m{r[2] - 1:03}" if r[1][0] == "m" and r[2] % 2 else None for r in rows}
+    assert found == want
+
+
+def test_latest_authors_are_carried_across_slices(spark):
+    """One paragraph that fills several slices, some of them with quotes only."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        quotes = [(1, f"q{i}", i, 1, 5, 7) for i in range(1, 400)]
+        quoted = spark.createDataFrame(quotes, "scope long, id string, sent long, level int, hash long, chars long")
+        written = spark.createDataFrame([(1, 5, i, f"w{i}") for i in (3, 10, 390)], "scope long, hash long, sent long, author string")
+        found = {r.sent: r.by and r.by.id for r in quote_threads._last_author(quoted, written).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == {i: next((f"w{w}" for w in (390, 10, 3) if w < i), None) for i in range(1, 400)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     for operator in (
