@@ -1,10 +1,12 @@
 """Mix sources to target weights by fitting document lengths to a budget.
 
 A source's target is met by whole passes over its documents and a remaining
-budget, for which single documents may be repeated too. Which lengths fill that budget is a bounded knapsack over the counts of
-documents by exact length: an even share along all lengths is taken first, and
-dynamic programming over reachable sums closes the rest. Documents of one length are then taken in an order
-that a seed gives.
+budget, which takes single documents once more. Only where these cannot add up to
+the budget, because a long one does not fit, are documents repeated. Which lengths
+fill the budget is a bounded knapsack over the counts of documents by exact length:
+an even share along all lengths is taken first, and dynamic programming over
+reachable sums closes the small rest. Documents of one length are then taken in an
+order that a seed gives.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from driftwise.llm.workspace import stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
 MOST_PASSES = 3
+CLOSING_DOCS = 64  # the share of about so many documents is held back to make the sum exact
 MOST_BROADCAST_ROWS = 500_000  # beyond so many pairs of source and length, they are joined by a shuffle
 
 
@@ -43,6 +46,25 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], most: float =
     return targets
 
 
+def even_share(lengths: np.ndarray, counts: np.ndarray, budget: float) -> np.ndarray:
+    """Documents of all lengths in equal proportion, together at most ``budget`` long.
+
+    Going from long to short, each length gets its part of what is left, so the
+    shorter ones make up evenly for a long document that is taken or does not fit.
+    """
+    taken, due, total = np.zeros_like(counts), 0.5, float((lengths * counts).sum())
+    for i in range(len(lengths) - 1, -1, -1):
+        size, count = int(lengths[i]), int(counts[i])
+        if not size or not count:
+            continue
+        due += min(1.0, budget / total) * count
+        taken[i] = min(int(due), count, int(budget // size))
+        due = min(due - taken[i], 1.0)
+        budget -= int(taken[i]) * size
+        total -= count * size
+    return taken
+
+
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their lengths add up to ``budget``.
 
@@ -53,15 +75,13 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         return np.zeros_like(counts)
     if budget >= total:
         return counts.copy()
-    longest = int(lengths.max())
-    share = max(0, budget - longest) / total
-    taken = np.diff(np.floor(np.cumsum(counts * share)), prepend=0).astype(np.int64)
+    taken = even_share(lengths, counts, budget * (1 - min(1, CLOSING_DOCS / int(counts.sum()))))
     rest = budget - int((lengths * taken).sum())
-    # Sums up to a little over the rest that the documents left can make; from[s] is the bundle that first made s.
-    limit = rest + longest
+    # Sums that the documents left can make; made[s] is the bundle that first made s. Beyond twice the rest, none is nearer than 0.
+    limit = 2 * rest
     mask, sums, bundles = (1 << (limit + 1)) - 1, 1, []
     made = np.full(limit + 1, -1, np.int64)
-    for i in np.argsort(lengths):
+    for i in np.argsort(np.arange(len(lengths)) * 0.6180339887 % 1):  # neighbours in this order lie far apart in length
         left = min(int(counts[i] - taken[i]), limit // int(lengths[i]) if lengths[i] else 0)
         part = 1
         while left > 0 and not sums >> rest & 1:
@@ -95,7 +115,8 @@ def mix_sources(
     Returns the input's columns with ``size`` (words of the whole text; null:
     0), ``source_size``, ``target`` and ``copies``. Sources in order of code
     point, null last, take ``weights`` in turn. All documents of a source are
-    taken ``target // source_size`` times and some of them once more; documents
+    taken ``target // source_size`` times and some of them once more, or oftener
+    if the target cannot be met otherwise; documents
     without words add nothing and are taken in the whole passes, at least once.
     The choice depends on source, length, id and seed only, so reruns agree.
     The number of sources is taken to be small: one row of each reaches the driver.
@@ -142,8 +163,10 @@ def mix_sources(
 def _fit_source(group):
     group = group.sort_values("size")
     counts = group["n"].to_numpy()
-    rounds = MOST_PASSES - int(group["_passes"].iloc[0])
-    take = fit_budget(group["size"].to_numpy(), counts * rounds, int(group["_budget"].iloc[0]))
+    sizes, budget = group["size"].to_numpy(), int(group["_budget"].iloc[0])
+    take = fit_budget(sizes, counts, budget)
+    repeats = MOST_PASSES - int(group["_passes"].iloc[0]) - 1
+    take = take + fit_budget(sizes, counts * max(0, repeats), budget - int((sizes * take).sum()))
     whole, take = np.divmod(take, counts)
     return group[["_none", "_name", "size"]].assign(_rounds=whole.astype("int32"), take=take)
 

@@ -158,6 +158,26 @@ def test_source_mix_meets_its_targets(docs, texts):
         assert abs(taken[source] - words_wanted) <= 45
 
 
+def test_no_document_is_repeated_while_others_are_left_out(spark):
+    rng = random.Random(8)
+    sizes = [rng.randint(1, 90) for _ in range(600)] + [9000]  # one long text, about a quarter of its source
+    rows = [(1000 * s + i, "w " * n, f"s{s}") for s in range(3) for i, n in enumerate(sizes)]
+    found = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in ("s0", "s1", "s2"):
+        own = [r for r in found if r.source == source]
+        assert sum(r["size"] * r.copies for r in own) == round(own[0].target)
+        assert max(r.copies for r in own) - min(r.copies for r in own) == (own[0].target != own[0].source_size)
+
+
+def test_budget_is_spread_over_all_lengths():
+    lengths = np.append(np.arange(1, 1001), 2_000_000)
+    counts = np.append(np.full(1000, 5), 1)
+    taken = source_mixing.fit_budget(lengths, counts, 1_000_000)  # the longest does not fit
+    assert (lengths * taken).sum() == 1_000_000 and taken[-1] == 0
+    assert all(0.3 < part.sum() / 500 < 0.5 for part in taken[:1000].reshape(10, 100))
+    assert source_mixing.fit_budget(np.array([5, 1000]), np.array([10, 1]), 900).tolist() == [0, 1]
+
+
 def test_targets_share_what_a_small_source_cannot_take():
     assert source_mixing.source_targets([10, 90, 100], [1, 1, 2]) == pytest.approx([30, 56.6667, 113.3333], abs=1e-3)
     assert source_mixing.source_targets([0, 0], [1, 2]) == [0, 0]
