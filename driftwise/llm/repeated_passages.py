@@ -7,6 +7,11 @@ whole phrases. These are settled by sorting phrases and documents together,
 without looking at single bytes. Only where a copied passage begins or ends do
 phrases with the same trigger differ; of those, the first document's are cut into
 their suffixes, which are sorted to find the stretches in common.
+
+Triggers that very many places share are kept out of this, as all places of a
+trigger meet in one task. The stretches around them are dealt by their own hash;
+of those that are very common too, only the least id is gathered and sent to
+every task.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwise.llm.text_arrays import Texts, mix, text_chunks
@@ -24,6 +29,8 @@ from driftwise.llm.workspace import stored
 LENGTH = 50  # bytes of a passage that counts as repeated
 TRIGGER = 20  # bytes that a trigger covers
 DOCS_PER_OWNER = 4096
+CROWD = 16_384  # places that may share a trigger or a stretch before it is settled without gathering them
+SAMPLED = 8  # one text in so many is looked at to tell which triggers are that common
 LAST = 2**63 - 1  # a missing id comes after all others
 SPANS = "key long, starts array<int>, ends array<int>"
 
@@ -169,6 +176,104 @@ def _same_suffixes(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
     return pa.table([done, *lists], names=["key", "starts", "ends"])
 
 
+def _crowded_triggers(rows: DataFrame, count: int) -> tuple[np.ndarray, np.uint64]:
+    """Buckets of triggers with more than about ``CROWD`` places, and the shift that leads from a trigger to its bucket.
+
+    They are estimated from a sample of the texts. Either way of settling a
+    trigger gives the same result, so a wrong guess only costs time.
+    """
+    bits, most, part = min(22, max(16, (count // 4).bit_length())), CROWD / SAMPLED, 1 << 14
+    shift = np.uint64(64 - bits)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 << bits, np.int64)
+        for batch in batches:
+            for texts in text_chunks(batch.column("text")):
+                found, counts = np.unique(triggers(texts)[1] >> shift, return_counts=True)
+                sums[found.astype(np.int64)] += counts
+        parts = [(i, sums[i * part : (i + 1) * part].tobytes()) for i in range(len(sums) // part)]
+        arrays = [pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary())]
+        yield pa.record_batch(arrays, names=["part", "counts"])
+
+    def crowded(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(part, np.int64)
+        for batch in batches:
+            for counts in batch.column("counts"):
+                sums += np.frombuffer(counts.as_py(), np.int64)
+        yield pa.record_batch([pa.array(np.flatnonzero(sums > most) + key[0].as_py() * part, pa.int64())], names=["bucket"])
+
+    sample = rows.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0)
+    sent = sample.select("text").mapInArrow(counted, "part int, counts binary")
+    table = np.zeros(1 << bits, bool)
+    table[[r.bucket for r in sent.groupBy("part").applyInArrow(crowded, "bucket long").collect()]] = True
+    return table, shift
+
+
+def _stretches(texts: Texts, places: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, hash and text of every stretch that holds one of the triggers at ``places``."""
+    low = np.maximum(places - (LENGTH - TRIGGER), texts.offsets[at])
+    count = np.minimum(places + LENGTH, texts.offsets[at + 1]) - low - LENGTH + 1
+    starts = np.unique(np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum()))
+    hashes = texts.hashes(starts, starts + LENGTH).view(np.int64)
+    return starts, hashes, np.searchsorted(texts.offsets, starts, "right") - 1
+
+
+def _crowded_spans(rows: DataFrame, table: np.ndarray, shift: np.uint64) -> DataFrame:
+    """Spans of stretches around crowded triggers that a document with a smaller id has."""
+    context = rows.sparkSession.sparkContext
+    shared = context.broadcast(table)
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_chunks(batch.column("text")):
+                places, hashes, at = triggers(texts)
+                crowded = shared.value[(hashes >> shift).astype(np.int64)]
+                starts, stretches, at = _stretches(texts, places[crowded], at[crowded])
+                of = batch.slice(texts.first, len(texts))
+                bounds = pa.array(np.searchsorted(at, np.arange(len(texts) + 1)), pa.int32())
+                values = (pa.array(stretches), pa.array(starts - texts.offsets[at], pa.int32()))
+                lists = [pa.ListArray.from_arrays(bounds, v) for v in values]
+                yield pa.record_batch([of.column("key"), of.column("id"), *lists], names=["key", "id", "stretches", "places"])
+
+    def opened(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        at = np.repeat(np.arange(len(batch)), np.diff(batch.column("stretches").offsets.to_numpy()))
+        keys, ids = (batch.column(c).to_numpy()[at] for c in ("key", "id"))
+        return batch.column("stretches").flatten().to_numpy(), keys, ids, batch.column("places").flatten().to_numpy()
+
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stretches, _, ids, _ = opened(batch)
+            order = np.lexsort((ids, stretches))
+            found, first, counts = np.unique(stretches[order], return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(c) for c in (found, ids[order][first], counts)], names=["stretch", "id", "n"])
+
+    found = rows.mapInArrow(around, "key long, id long, stretches array<long>, places array<int>")
+    rows = stored(found.where("size(stretches) > 0"), "stretches")
+    sums = rows.mapInArrow(least, "stretch long, id long, n long").groupBy("stretch").agg(F.min("id").alias("id"), F.sum("n").alias("n"))
+    common = sorted((r.stretch, r.id) for r in sums.where(F.col("n") > CROWD).collect())
+    firsts = context.broadcast(np.array([*common, (LAST, LAST)], np.int64))
+
+    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, first = firsts.value.T
+        for batch in batches:
+            stretches, keys, ids, places = opened(batch)
+            row = np.minimum(np.searchsorted(known, stretches), len(known) - 1)
+            here = known[row] == stretches
+            copied = here & (ids > first[row])
+            done, lists = _lists(*merge_spans(keys[copied], places[copied], places[copied] + LENGTH))
+            none = [pa.nulls(len(done), t) for t in (pa.int64(), pa.int64(), pa.int32())]
+            yield pa.record_batch([done, *lists, *none], names=names)
+            open_ = [pa.array(c[~here]) for c in (keys, stretches, ids, places)]
+            none = [pa.nulls(len(open_[0]), pa.list_(pa.int32()))] * 2
+            yield pa.record_batch([open_[0], *none, *open_[1:]], names=names)
+
+    names = ["key", "starts", "ends", "stretch", "id", "place"]
+    found = stored(rows.mapInArrow(settled, SPANS + ", stretch long, id long, place int"), "crowded")
+    others = found.where("stretch is not null").withColumn("first", F.min("id").over(Window.partitionBy("stretch"))).where("id > first")
+    others = others.select("key", F.array("place").alias("starts"), F.array(F.col("place") + LENGTH).alias("ends"))
+    return found.where("starts is not null").select("key", "starts", "ends").unionByName(others)
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a document with a smaller id.
 
@@ -178,17 +283,22 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``kept`` holds the remaining bytes. Rows with one id do not remove from each
     other; a null id counts as the largest.
     """
-    owners = docs.count() // DOCS_PER_OWNER + 1
+    count = docs.count()
+    owners = count // DOCS_PER_OWNER + 1
     rows = docs.select(
         F.xxhash64(id_col, text_col).alias("key"),
         F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"),
         F.coalesce(text_col, F.lit("")).alias("text"),
     )
+    table, shift = _crowded_triggers(rows, count)
+    crowded = docs.sparkSession.sparkContext.broadcast(table)
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_chunks(batch.column("text")):
                 places, hashes, at = triggers(texts)
+                sparse = ~crowded.value[(hashes >> shift).astype(np.int64)]
+                places, hashes, at = places[sparse], hashes[sparse], at[sparse]
                 low = np.maximum(places - (LENGTH - TRIGGER), texts.offsets[at])
                 high = np.minimum(places + LENGTH, texts.offsets[at + 1])
                 before, after = (places - low).astype(np.uint8), (high - places).astype(np.uint8)
@@ -235,6 +345,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pieces = small.join(asked, "key").mapInArrow(cut, head + "place binary, size binary, phrases binary")
     edges = pieces.groupBy("owner").applyInArrow(_same_suffixes, SPANS)
     spans = found.where("starts is not null").drop("asked").unionByName(edges)
+    if table.any():
+        spans = spans.unionByName(_crowded_spans(rows, table, shift))
     spans = spans.groupBy("key").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,7 +101,7 @@ def test_near_duplicates_that_share_a_long_passage(spark, monkeypatch):
     assert 1 < len({c for _, c, _ in want.values()}) < len(texts)
 
 
-def test_repeated_passages(docs, texts):
+def unrepeated_by_brute_force(texts):
     seen, want = set(), {}
     for i, t in texts:
         data = (t or "").encode()
@@ -109,7 +109,38 @@ def test_repeated_passages(docs, texts):
         gone = {p for k, s in enumerate(stretches) if s in seen for p in range(k, k + 50)}
         seen.update(stretches)
         want[i] = bytes(b for p, b in enumerate(data) if p not in gone)
-    assert {r.doc_id: bytes(r.kept) for r in repeated_passages.without_repeats(docs).collect()} == want
+    return want
+
+
+def test_repeated_passages(docs, texts):
+    found = {r.doc_id: bytes(r.kept) for r in repeated_passages.without_repeats(docs).collect()}
+    assert found == unrepeated_by_brute_force(texts)
+
+
+def test_a_passage_in_very_many_texts_does_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWD", 20, raising=False)
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 1, raising=False)
+    settle = repeated_passages._same_phrases
+
+    def watched(key, group):
+        kinds = {"trigger": np.uint64, "phrase": np.uint32, "place": np.uint32, "before": np.uint8, "after": np.uint8}
+        hashes = repeated_passages._opened(group, **kinds)[2][0]
+        assert np.unique(hashes, return_counts=True)[1].max(initial=0) <= 20
+        return settle(key, group)
+
+    monkeypatch.setattr(repeated_passages, "_same_phrases", watched)
+    rng = random.Random(4)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(300))
+
+    def own():
+        return "".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(120)))
+
+    # Some texts share more than the passage: its edges then have stretches that few texts have.
+    edges = [own() for _ in range(6)]
+    texts = [(i, own() + rng.choice([*edges, ""]) + passage[rng.choice([0, 0, 9]) :] + rng.choice(edges) + own()) for i in range(150)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept) for r in repeated_passages.without_repeats(docs).collect()}
+    assert found == unrepeated_by_brute_force(texts)
 
 
 def test_language_model(docs, texts):
