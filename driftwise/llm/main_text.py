@@ -47,6 +47,8 @@ SIDE_NAMES = {
     "promo", "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget",
 }
+# Such names tell what a wrapper has beside its text, as "has-sidebar" does, not what it is.
+DESCRIPTIONS = re.compile(r"(?<![^\s\"'])(?:has|no|with|without)[-_][^\s\"']+")
 PAGE = {"article", "body", "html", "main"}
 NAMED = INLINE | BLOCK | RAW | VOID | SIDE_ELEMENTS | PAGE
 WORD, LINK_WORD, SIDE_WORD = "word", "word in a link", "word in a side part"
@@ -58,8 +60,12 @@ TAG_BOUNDS = (-3.0, -0.01)
 
 
 def page_parts(page: str) -> Iterator[tuple[str, str, bool]]:
-    """The page as ``(kind, text, inside an article element)``; the text of a tag is its name."""
-    opened: list[tuple[str, bool]] = []
+    """The page as ``(kind, text, inside an article element)``; the text of a tag is its name.
+
+    A ``main`` or ``article`` element is text even where a side part encloses it,
+    but not an article that is itself named a comment, an advert or the like.
+    """
+    opened: list[tuple[str, int]] = []
     depth: Counter[str] = Counter()
     sides = at = 0
     while True:
@@ -85,8 +91,11 @@ def page_parts(page: str) -> Iterator[tuple[str, str, bool]]:
             end = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
         elif name not in VOID:
-            words = {w for v in NAMES.findall(found[3] or found[6] or "") for w in re.split("[^a-z0-9]+", v.lower())}
-            side = name not in PAGE and (name in SIDE_ELEMENTS or not words.isdisjoint(SIDE_NAMES))
+            values = (DESCRIPTIONS.sub("", v.lower()) for v in NAMES.findall(found[3] or found[6] or ""))
+            named = not SIDE_NAMES.isdisjoint(w for v in values for w in re.split("[^a-z0-9]+", v))
+            side = int(name not in PAGE and (name in SIDE_ELEMENTS or named))
+            if name == "main" or name == "article" and not named:
+                side = -sides  # until it closes
             opened.append((name, side))
             depth[name] += 1
             sides += side

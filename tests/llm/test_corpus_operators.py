@@ -263,6 +263,17 @@ def test_main_text(spark):
     assert found == [(1, article), (1, article), (2, ""), (3, ""), (4, "no markup <here")]
 
 
+def test_an_article_inside_a_side_part_is_text():
+    weights = {main_text.WORD: 1.0, main_text.LINK_WORD: -0.5, main_text.SIDE_WORD: -0.05, "tag other": -0.1}
+    comment = "<div id='comments'><article class='comment-body'>I liked it.</article></div>"
+    for wrapper in ("div class='elementor-widget'", "form", "div class='content has-sidebar'"):  # made-up pages
+        end = wrapper.split()[0]
+        page = f"<{wrapper}><article><p>The whole article.<div class=ad>Buy!</div></article>{comment}</{end}><aside>Also read this.</aside>"
+        assert main_text.extract_main_text(page, weights) == "The whole article."
+    page = "<div class='content has-sidebar'><p>No article element.</p></div><div class='sidebar'>Aside.</div>"
+    assert main_text.extract_main_text(page, weights) == "No article element."
+
+
 def test_replies_are_linked_by_their_quotes(spark):
     rows = [  # made-up messages
         (1, "a", 0, "Shall we meet on Monday?\n\nOr later?"),
