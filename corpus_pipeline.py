@@ -32,9 +32,14 @@ def unrepeated_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates, that with the least id; ids may be missing or repeated."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("first")
+    firsts = members.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1")
+    copies = members.join(firsts, "component_id").where("_row <> first").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,6 +112,15 @@ def unrepeated_by_brute_force(texts):
     return want
 
 
+def test_near_duplicates_are_removed_by_row(spark):
+    from corpus_pipeline import distinct_texts
+
+    base = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, base), (7, base + " x"), (7, "another text with this id"), (None, base + " y"), (None, "a text without id"), (9, None)]
+    kept = distinct_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {tuple(r) for r in kept} == {rows[0], rows[2], rows[4], rows[5]} and len(kept) == 4
+
+
 def test_repeated_passages(docs, texts):
     found = {r.doc_id: bytes(r.kept) for r in repeated_passages.without_repeats(docs).collect()}
     assert found == unrepeated_by_brute_force(texts)
