@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwise.functions.dates import month_start
 from driftwise.operators.binning import SPLITS_SCHEMA
 from driftwise.session import job_dir
 from driftwise.sources.readers import first_arrival, monitored_features, read_declared, table_path
@@ -32,6 +33,23 @@ def panel_rows(
     return df.distinct() if dedupe else df
 
 
+def current_snapshots(
+    spark: SparkSession, folder: str, columns: Sequence[str], where: Column | None = None
+) -> DataFrame:
+    """``customer_id, period, columns``: every customer's current snapshot of each month.
+
+    Of a month's snapshots the current one has the latest reference date, then
+    the latest load, then the largest id. Repeated rows change nothing, so they
+    are not removed first, and the choice combines rows before the shuffle.
+    """
+    keys = ["ref_date", "loaded_at", "snapshot_id"]
+    rows = panel_rows(spark, folder, ["customer_id", *keys, *columns], where=where, dedupe=False)
+    picked = rows.groupBy("customer_id", month_start("ref_date").alias("period")).agg(
+        F.max_by(F.struct(*columns), F.struct(*keys)).alias("_current")
+    )
+    return picked.select("customer_id", "period", *[F.col(f"_current.{c}").alias(c) for c in columns])
+
+
 # Small results (feature lists, cut points) already computed in this process, keyed by
 # what was computed and the signature (size, modification time) of the inputs read.
 _SMALL_RESULTS: dict[tuple, object] = {}

@@ -543,6 +543,94 @@ per_day AS (SELECT day, count(*) AS events, count(*) FILTER (WHERE delay > 3600)
     max(delay) / 3600.0 AS max_delay_hours FROM delays GROUP BY day)
 SELECT day, events, late, {_share('late', 'events')} AS late_share, max_delay_hours FROM per_day"""
 
+SCORE_LOG_PANEL_SKEW = f"""WITH {EVENTS},
+known AS (SELECT e.event_id, max(struct_pack(r := p.ref_date, l := p.loaded_at, s := p.snapshot_id,
+        income := CAST(p.income AS DOUBLE), utilization := p.utilization)) AS k
+    FROM events e JOIN feature_panel p ON p.customer_id = e.customer_id AND p.loaded_at <= e.event_ts GROUP BY e.event_id),
+sides AS (SELECT e.day, f.feature, k.k IS NOT NULL AS matched,
+        CASE f.feature WHEN 'income' THEN e.income ELSE e.utilization END AS a,
+        CASE f.feature WHEN 'income' THEN k.k.income ELSE k.k.utilization END AS b
+    FROM events e LEFT JOIN known k USING (event_id), (VALUES ('income'), ('utilization')) f(feature))
+SELECT day, feature, count(*) AS events, count(*) FILTER (WHERE matched) AS matched,
+    count(*) FILTER (WHERE matched AND a IS NULL AND b IS NOT NULL) AS missing_online,
+    count(*) FILTER (WHERE matched AND a IS NOT NULL AND b IS NULL) AS missing_offline,
+    count(*) FILTER (WHERE matched AND a = b) AS equal_values,
+    avg(abs(a - b)) FILTER (WHERE matched AND isfinite(a) AND isfinite(b)) AS mean_abs_diff
+FROM sides GROUP BY day, feature"""
+
+_CURRENT = """current AS (SELECT *, CAST(date_trunc('month', ref_date) AS DATE) AS period FROM feature_panel
+    QUALIFY row_number() OVER (PARTITION BY customer_id, date_trunc('month', ref_date)
+        ORDER BY ref_date DESC, loaded_at DESC, snapshot_id DESC) = 1)"""
+
+PANEL_DEFAULT_BACKTEST = f"""{_PANEL_BASE},
+{_CURRENT},
+cohorts AS (SELECT customer_id, period, {_numeric_class('score', 'score')} AS class_label FROM current
+    WHERE period + INTERVAL 12 MONTH <= (SELECT max(period) FROM current)),
+outcomes AS (SELECT c.customer_id, c.period, c.class_label, count(f.period) AS months,
+        coalesce(bool_or(f.days_past_due >= 90), false) AS bad
+    FROM cohorts c LEFT JOIN current f ON f.customer_id = c.customer_id AND f.period > c.period
+        AND f.period <= c.period + INTERVAL 12 MONTH
+    GROUP BY ALL)
+SELECT period, class_label, count(*) AS customers, count(*) FILTER (WHERE months > 0) AS observed,
+    count(*) FILTER (WHERE bad) AS bad, count(*) FILTER (WHERE bad) / nullif(count(*) FILTER (WHERE months > 0), 0) AS bad_rate
+FROM outcomes GROUP BY period, class_label"""
+
+_CORRECTED = ["score", "segment", "income", "age", "utilization", "days_past_due", "products", "cindcd_region",
+              "cindcd_collateral", "channel", "remarks"]
+_VERSION = "struct_pack(" + ", ".join(f"{c} := {{t}}.{c}" for c in _CORRECTED) + ")"
+_CHANGED = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _CORRECTED)
+
+PANEL_CORRECTIONS_AUDIT = f"""WITH {PANEL},
+pairs AS (SELECT a.snapshot_id AS id, min(struct_pack(at := b.loaded_at, id := b.snapshot_id)) AS n
+    FROM panel a JOIN panel b ON a.customer_id = b.customer_id AND a.ref_date = b.ref_date AND b.loaded_at > a.loaded_at
+    GROUP BY a.snapshot_id)
+SELECT a.snapshot_id, a.customer_id, a.ref_date, a.loaded_at, b.snapshot_id AS corrected_by, b.loaded_at AS corrected_at,
+    list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed_fields,
+    {_VERSION.format(t='a')} AS before, {_VERSION.format(t='b')} AS after
+FROM pairs p JOIN panel a ON a.snapshot_id = p.id JOIN panel b ON b.snapshot_id = p.n.id"""
+
+PANEL_CLASS_MIGRATION = f"""{_PANEL_BASE},
+{_CURRENT},
+classed AS ({_long('current', PANEL_NUMERIC, PANEL_CATEGORICAL, 'customer_id, period')}),
+moves AS (SELECT b.period, b.feature, a.class_label AS from_class, b.class_label AS to_class, count(*) AS customers
+    FROM classed a JOIN classed b ON a.customer_id = b.customer_id AND a.feature = b.feature
+        AND a.period + INTERVAL 1 MONTH = b.period
+    GROUP BY ALL)
+SELECT period, feature, from_class, to_class, customers,
+    {_share('customers', 'sum(customers) OVER (PARTITION BY period, feature, from_class)')} AS share FROM moves"""
+
+_PAIRS = " UNION ALL ".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, {a} AS x, {b} AS y FROM dev_sample "
+    f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL AND NOT isnan({a}) AND NOT isnan({b})"
+    for i, a in enumerate(DEV_NUMERIC) for b in DEV_NUMERIC[i + 1:]
+)
+_ALL_PAIRS = ", ".join(f"('{a}', '{b}')" for i, a in enumerate(DEV_NUMERIC) for b in DEV_NUMERIC[i + 1:])
+
+DEV_CANDIDATE_CORRELATIONS = f"""WITH pairs AS ({_PAIRS}),
+ranked AS (SELECT *, rank() OVER (PARTITION BY feature_a, feature_b ORDER BY x)
+        + (count(*) OVER (PARTITION BY feature_a, feature_b, x) - 1) / 2 AS rx,
+    rank() OVER (PARTITION BY feature_a, feature_b ORDER BY y)
+        + (count(*) OVER (PARTITION BY feature_a, feature_b, y) - 1) / 2 AS ry FROM pairs),
+found AS (SELECT feature_a, feature_b, count(*) AS n,
+    CASE WHEN min(rx) < max(rx) AND min(ry) < max(ry) THEN corr(rx, ry) END AS correlation
+    FROM ranked GROUP BY feature_a, feature_b)
+SELECT p.a AS feature_a, p.b AS feature_b, coalesce(n, 0) AS n, correlation
+FROM (VALUES {_ALL_PAIRS}) p(a, b) LEFT JOIN found ON feature_a = p.a AND feature_b = p.b"""
+
+_STAT_ROWS = " UNION ALL ".join(
+    f"SELECT locale, char_key, version, previous_version, '{c}' AS stat, old_{c} AS old_value, {c} AS new_value FROM versions "
+    f"WHERE previous_version IS NOT NULL AND old_{c} IS DISTINCT FROM {c}" for c in ROSTER_STATS
+)
+_OLD_STATS = ", ".join(f"lag({c}) OVER w AS old_{c}" for c in ROSTER_STATS)
+
+ROSTER_RECORD_HISTORY = f"""WITH {ROSTER},
+latest AS (SELECT arg_max(doc_id, (fetched_at, doc_id)) AS doc_id FROM usable GROUP BY version, locale),
+versions AS (SELECT *, lag(version) OVER w AS previous_version, {_OLD_STATS} FROM roster
+    WHERE doc_id IN (SELECT doc_id FROM latest) AND regexp_full_match(version, '[0-9]+(\\.[0-9]+)*')
+    WINDOW w AS (PARTITION BY locale, char_key
+        ORDER BY list_transform(string_split(version, '.'), lambda x: CAST(x AS HUGEINT)), version))
+{_STAT_ROWS}"""
+
 
 EXPECTED_SQL = {
     "quantile_splits_exact": QUANTILE_SPLITS_EXACT,
@@ -593,6 +681,12 @@ EXPECTED_SQL = {
     "monthly_profile_score_log": MONTHLY_PROFILE_SCORE_LOG,
     "panel_psi_alerts": PANEL_PSI_ALERTS,
     "score_log_late_arrivals": SCORE_LOG_LATE_ARRIVALS,
+    "score_log_panel_skew": SCORE_LOG_PANEL_SKEW,
+    "panel_default_backtest": PANEL_DEFAULT_BACKTEST,
+    "panel_corrections_audit": PANEL_CORRECTIONS_AUDIT,
+    "panel_class_migration": PANEL_CLASS_MIGRATION,
+    "dev_candidate_correlations": DEV_CANDIDATE_CORRELATIONS,
+    "roster_record_history": ROSTER_RECORD_HISTORY,
 }
 
 

@@ -30,6 +30,8 @@ def _norm(v):
         return round(float(v), 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
