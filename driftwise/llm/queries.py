@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwise.llm.compression_toxicity import fit_toxicity, toxicity_score
 from driftwise.llm.embedding_dedup import similar_vectors
 from driftwise.llm.exact_dedup import exact_duplicates
 from driftwise.llm.main_text import with_main_text
@@ -107,3 +108,16 @@ def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that it is toxic, learnt from the labelled documents.
+
+    A fifth of the ids is held out and never teaches.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model = fit_toxicity(docs, labels.where(id_remainder(F.col("doc_id"), 5) != 0))
+    scored = docs.select("doc_id", toxicity_score(model)("text").alias("score"))
+    held_out = (id_remainder(F.col("doc_id"), 5) == 0).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
