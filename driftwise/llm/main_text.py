@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>",
-    re.DOTALL,
-)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?]|<(/?)([a-zA-Z][^\s/>]*)", re.DOTALL)
+# The rest of a tag; quoted values may hold its closing sign.
+REST_OF_TAG = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
+# Tags whose quotes do not close before a page stops being believed in its quotes; each costs a look at the whole rest.
+BROKEN_TAGS = 50
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 # Elements whose content is not text of the page.
 RAW = {"head", "iframe", "math", "noscript", "object", "script", "style", "svg", "template", "textarea", "title"}
@@ -47,6 +48,11 @@ SIDE_NAMES = {
     "promo", "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget",
 }
+# Parts that are never a wrapper around the text, however long they are.
+ALWAYS_SIDE = {"aside", "button", "dialog", "footer", "header", "menu", "nav", "select"}
+ALWAYS_SIDE_NAMES = {
+    "ad", "ads", "advert", "advertisement", "comment", "comments", "cookie", "cookies", "disqus", "promo", "sponsor", "sponsored",
+}
 # Such names tell what a wrapper has beside its text, as "has-sidebar" does, not what it is.
 DESCRIPTIONS = re.compile(r"(?<![^\s\"'])(?:has|no|with|without)[-_][^\s\"']+")
 PAGE = {"article", "body", "html", "main"}
@@ -59,47 +65,85 @@ BOUNDS = {WORD: (0.05, 9.0), LINK_WORD: (-1.0, 0.0), SIDE_WORD: (-0.05, 0.0)}
 TAG_BOUNDS = (-3.0, -0.01)
 
 
-def page_parts(page: str) -> Iterator[tuple[str, str, bool]]:
+def _tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, closing or not, name and attributes of every tag; comments and declarations have no name.
+
+    Each step goes on behind the last, so broken markup takes no longer than sound one.
+    """
+    at, broken = 0, 0
+    while found := MARKUP.search(page, at):
+        start, at = found.span()
+        if not found[0].startswith("<!--"):
+            rest = REST_OF_TAG.match(page, at) if broken < BROKEN_TAGS else None
+            broken += rest is None
+            end = rest.end() if rest else page.find(">", at) + 1
+            if not end:
+                return
+            at = end
+        yield start, at, bool(found[1]), (found[2] or "").lower(), page[found.end() : at - 1]
+        if not found[1] and (found[2] or "").lower() in RAW:
+            close = re.compile(f"</{re.escape(found[2])}", re.IGNORECASE).search(page, at)
+            at = close.start() if close else len(page)
+
+
+def page_parts(page: str) -> list[tuple[str, str, bool]]:
     """The page as ``(kind, text, inside an article element)``; the text of a tag is its name.
 
     A ``main`` or ``article`` element is text even where a side part encloses it,
-    but not an article that is itself named a comment, an advert or the like.
+    but not an article that is itself named a comment, an advert or the like. A
+    form, or a part with a name such as "widget" or "search-page", that holds
+    more than half of the page's words is a wrapper around the text, not a side part.
     """
-    opened: list[tuple[str, int]] = []
+    opened: list[tuple[str, int]] = []  # name, side part around it
     depth: Counter[str] = Counter()
-    sides = at = 0
-    while True:
-        found = MARKUP.search(page, at)
-        text = page[at : found.start() if found else len(page)]
-        inside = depth["article"] + depth["main"] > 0
-        if text:
-            yield SIDE_WORD if sides else LINK_WORD if depth["a"] else WORD, text, inside
-        if not found:
-            return
-        at = found.end()
-        name = (found[2] or found[5] or "").lower()
+    around, always, words = [0], [False], [0]  # of every side part: the one around it, and its words
+    parts: list[tuple[str, str, bool, int]] = []
+    side = at = 0
+
+    def text_until(end: int) -> None:
+        if end > at:
+            parts.append((LINK_WORD if depth["a"] else WORD, page[at:end], depth["article"] + depth["main"] > 0, side))
+            words[side] += len(page[at:end].split())
+
+    raw = ""
+    for start, end, closing, name, attributes in _tags(page):
+        if not raw:
+            text_until(start)
+        at, raw = end, ""
         if not name:
             continue
-        if found[1] or found[4]:
+        inside = depth["article"] + depth["main"] > 0
+        if closing:
             while depth[name]:
                 last, side = opened.pop()
                 depth[last] -= 1
-                sides -= side
                 if last == name:
                     break
         elif name in RAW:
-            end = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(page, at)
-            at = end.start() if end else len(page)
+            raw = name
         elif name not in VOID:
-            values = (DESCRIPTIONS.sub("", v.lower()) for v in NAMES.findall(found[3] or found[6] or ""))
-            named = not SIDE_NAMES.isdisjoint(w for v in values for w in re.split("[^a-z0-9]+", v))
-            side = int(name not in PAGE and (name in SIDE_ELEMENTS or named))
-            if name == "main" or name == "article" and not named:
-                side = -sides  # until it closes
+            values = (DESCRIPTIONS.sub("", v.lower()) for v in NAMES.findall(attributes))
+            own = {w for v in values for w in re.split("[^a-z0-9]+", v)}
             opened.append((name, side))
             depth[name] += 1
-            sides += side
-        yield "tag", name, inside
+            if name == "main" or name == "article" and SIDE_NAMES.isdisjoint(own):
+                side = 0  # until it closes
+            elif name not in PAGE and (name in SIDE_ELEMENTS or not SIDE_NAMES.isdisjoint(own)) or name == "article":
+                around.append(side)
+                always.append(name in ALWAYS_SIDE or not ALWAYS_SIDE_NAMES.isdisjoint(own))
+                words.append(0)
+                side = len(around) - 1
+        parts.append(("tag", name, inside, 0))
+    if not raw:
+        text_until(len(page))
+
+    total = sum(words)
+    for i in range(len(words) - 1, 0, -1):
+        words[around[i]] += words[i]
+    beside = [False]
+    for i in range(1, len(words)):
+        beside.append(always[i] or 2 * words[i] <= total or beside[around[i]])
+    return [(SIDE_WORD if kind != "tag" and beside[side] else kind, text, inside) for kind, text, inside, side in parts]
 
 
 def extract_main_text(page: str, weights: dict[str, float]) -> str:
@@ -108,7 +152,7 @@ def extract_main_text(page: str, weights: dict[str, float]) -> str:
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by two line feeds.
     """
-    parts = list(page_parts(page))
+    parts = page_parts(page)
     best = total = 0.0
     start = first = last = 0
     for i, (kind, text, _) in enumerate(parts):
@@ -147,7 +191,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
         outside: Counter[str] = Counter()
         for batch in batches:
             for page in batch.column(0):
-                parts = list(page_parts(page.as_py() or ""))
+                parts = page_parts(page.as_py() or "")
                 if any(within for _, _, within in parts):
                     for kind, text, within in parts:
                         name = f"tag {text if text in NAMED else 'other'}" if kind == "tag" else kind

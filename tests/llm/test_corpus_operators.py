@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -332,3 +333,34 @@ def test_empty_tables(spark):
         assert operator(empty).isEmpty()
     assert embedding_dedup.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
     assert quote_threads.link_replies(spark.createDataFrame([], "scope long, id long, sent long, text string")).isEmpty()
+
+
+def test_text_inside_a_wrapper_named_like_a_side_part():
+    weights = {main_text.WORD: 1.0, main_text.LINK_WORD: -0.5, main_text.SIDE_WORD: -0.05, "tag other": -0.3}
+    text = "<h1>Title</h1><p>The whole text of a page without an article element.</p>"
+    beside = "<div class='newsletter'><p>Sign up here.</p></div><nav><a href=/>Home</a></nav>"
+    for wrapper in ("form", "div class='elementor-widget'", "div class='search-page'"):  # made-up pages
+        page = f"<body><{wrapper}>{text}{beside}</{wrapper.split()[0]}></body>"
+        assert main_text.extract_main_text(page, weights) == "Title\n\nThe whole text of a page without an article element."
+    comments = "<div class='comments'>" + "<p>I liked it very much indeed.</p>" * 9 + "</div>"
+    assert main_text.extract_main_text(f"<body>{text}{comments}</body>", weights).endswith("without an article element.")
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a b=\"", "<div class='x> ", "<", "<!", "<!--", "</", "<script>"])
+def test_broken_markup_takes_linear_time(piece):
+    start = time.monotonic()
+    main_text.page_parts(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - start < 20
+
+
+def test_best_run_equals_a_search_of_all_runs():
+    rng = random.Random(11)
+    weights = {main_text.WORD: 1.0, main_text.LINK_WORD: -0.7, main_text.SIDE_WORD: 0.0, "tag other": -1.3, "tag p": -0.9}
+    for _ in range(200):
+        parts = [f"w{i}" if rng.random() < 0.5 else rng.choice(["<p>", "<div>", "<a>x</a>"]) for i in range(rng.randint(1, 14))]
+        found = main_text.page_parts(" ".join(parts))
+        score = [weights.get(f"tag {t}", weights["tag other"]) if k == "tag" else weights[k] * len(t.split()) for k, t, _ in found]
+        best = max(sum(score[a:b]) for a in range(len(score)) for b in range(a, len(score) + 1))
+        words = main_text.extract_main_text(" ".join(parts), weights).split()
+        runs = [(a, b) for a in range(len(score)) for b in range(a, len(score) + 1) if sum(score[a:b]) > best - 1e-9]
+        assert words in [" ".join(t for k, t, _ in found[a:b] if k != "tag").split() for a, b in runs]
