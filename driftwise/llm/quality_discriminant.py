@@ -55,7 +55,7 @@ def text_statistics(texts: Texts) -> np.ndarray:
     breaks = np.flatnonzero(data == 10)
     line_starts = np.union1d(breaks + 1, offsets[:-1])
     line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.minimum(np.append(line_starts[1:], len(data)), len(data))
+    line_ends = np.append(line_starts[1:], len(data))[: len(line_starts)]
     line_owner = np.searchsorted(offsets, line_starts, "right") - 1
     line_ends = line_ends - (data[line_ends - 1] == 10) if len(line_ends) else line_ends
     filled = line_ends > line_starts
@@ -114,7 +114,7 @@ def fit_discriminant(labelled: DataFrame, pooling: float = 0.3, ridge: float = 0
     Spark sums the first and second moments; only those (some hundred numbers
     per class) reach the driver. ``pooling`` shrinks a class's covariance
     towards that of both classes, ``ridge`` towards a multiple of the identity.
-    Both classes need at least one row.
+    Without a row of each class nothing tells texts apart: all score one half.
     """
     n = len(STATISTICS)
 
@@ -136,7 +136,7 @@ def fit_discriminant(labelled: DataFrame, pooling: float = 0.3, ridge: float = 0
     total = total.reshape(2, n + 1, n + 1)
     counts = total[:, 0, 0]
     if not counts.all():
-        raise ValueError("both quality classes need labelled texts")
+        return Discriminant(np.zeros((2, n)), np.zeros((2, n, n)), np.zeros(2))
     means = total[:, 0, 1:] / counts[:, None]
     spreads = total[:, 1:, 1:] / counts[:, None, None] - means[:, :, None] * means[:, None, :]
     pooled = np.tensordot(counts / counts.sum(), spreads, 1)
