@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage
 before it kept and ``sf_dir`` the folder of the tables. All but the last return
 the columns of the documents table. Texts pass between Spark and Python in small
-batches, which keeps the memory of long-running executors low.
+batches and intermediate tables are packed tightly, to spare memory and disk.
 """
 
 from __future__ import annotations
@@ -23,14 +23,15 @@ from driftwise.llm.workspace import stored
 TEXTS_PER_BATCH = 1000
 
 
-def in_small_batches(spark: SparkSession) -> None:
-    """Let at most so many texts be held twice, in the JVM and in Python, by a task."""
+def spare_resources(spark: SparkSession) -> None:
+    """Let a task hold few texts in both the JVM and Python, and store tables with zstandard."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    spark.conf.set("spark.sql.parquet.compression.codec", "zstd")
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones among them."""
-    in_small_batches(spark)
+    spare_resources(spark)
     labels = read(spark, sf_dir, "labels")
     model = taught_by_labels(with_statistics(docs), labels)
     return docs.where(text_quality_score(model)("text") >= ACCEPTED_QUALITY)
@@ -38,13 +39,13 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def unrepeated_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
-    in_small_batches(spark)
+    spare_resources(spark)
     return without_exact_duplicates(docs)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the least id; ids may be missing or repeated."""
-    in_small_batches(spark)
+    spare_resources(spark)
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
     groups = near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
     members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "members")
@@ -56,14 +57,14 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as a mix of the sources by weight takes them."""
-    in_small_batches(spark)
+    spare_resources(spark)
     mixed = mix_sources(docs).where("copies > 0")
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document, with the bytes each stands for."""
-    in_small_batches(spark)
+    spare_resources(spark)
     encoded = encode_texts(docs, piece_model())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "starts", "ends")
 
