@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR = 3_600_000_000  # microseconds
+DAY = 86_400_000_000  # microseconds
 
 
 def latest_known(
@@ -25,7 +25,7 @@ def latest_known(
     known_from: str,
     rank: Sequence[str],
     values: Sequence[str],
-    slice_micros: int = HOUR,
+    slice_micros: int = DAY,
 ) -> DataFrame:
     """Events with ``known``: the record of their ``key`` that was current when they happened.
 
@@ -60,7 +60,7 @@ def latest_known(
 
 
 def next_version(
-    records: DataFrame, keys: Sequence[str], time: str, record_id: str, slice_micros: int = HOUR
+    records: DataFrame, keys: Sequence[str], time: str, record_id: str, slice_micros: int = DAY
 ) -> DataFrame:
     """Records that a later one of the same ``keys`` replaced, with ``next``, a struct of its ``time`` and ``record_id``.
 
