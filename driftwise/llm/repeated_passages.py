@@ -1,277 +1,233 @@
-"""Remove passages that an earlier document already has, found through a prefix-free parse.
-
-A rolling hash picks triggers in every text: the least hash in each stretch of
-50 bytes. So equal stretches have equal triggers, and the text around a trigger
-(all stretches that hold it) is one phrase of the parse. Copied passages share
-whole phrases. These are settled by sorting phrases and documents together,
-without looking at single bytes. Only where a copied passage begins or ends do
-phrases with the same trigger differ; of those, the first document's are cut into
-their suffixes, which are sorted to find the stretches in common.
-
-Triggers that very many places share are kept out of this, as all places of a
-trigger meet in one task. The stretches around them are dealt by their own hash;
-of those that are very common too, only the least id is gathered and sent to
-every task.
+"""Remove passages that an earlier document already has, through a parse into phrases.
+
+A rolling hash cuts every text into phrases, at places that depend on the bytes
+there, so copied passages fall into equal phrases. A phrase reaches so far into
+the next ones that each 50-byte string starts and ends in one phrase.
+
+1. Of each distinct phrase, the dictionary keeps the smallest document id. In all
+   other documents the phrase is a copy, settled without looking at its bytes.
+2. Suffixes of the dictionary's phrases are sorted to find 50-byte strings that
+   different phrases share. Only equality counts, so they are sorted by hash. Two
+   equal strings have the same least hash among their 36-byte parts; suffixes
+   whose least hash no other text has are left out before.
+
+Texts are packed into blocks. A block asks about each hash once, however often it
+occurs there, and gets one bit back. So a passage that a third of all documents
+share costs an owner of hashes one entry a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwise.llm.text_arrays import Texts, mix, text_chunks
+from driftwise.llm.text_arrays import Texts, text_chunks
 from driftwise.llm.workspace import stored
+from driftwise.session import workspace_root
 
 LENGTH = 50  # bytes of a passage that counts as repeated
-TRIGGER = 20  # bytes that a trigger covers
-DOCS_PER_OWNER = 4096
-CROWD = 16_384  # places that may share a trigger or a stretch before it is settled without gathering them
-SAMPLED = 8  # one text in so many is looked at to tell which triggers are that common
+PART = 36  # bytes whose least hash tells which suffixes may be equal
+CUT = 12  # bytes that decide whether a phrase starts
+PHRASE = 48  # mean distance between the starts of phrases
+BLOCK_BYTES = 1 << 23  # text that asks together
+OWNER_BYTES = 1 << 26  # text to one owner of hashes
+BUCKET_BYTES, MOST_BUCKETS = 1 << 25, 50_000  # text that one task reads; beyond so many tasks each reads more
 LAST = 2**63 - 1  # a missing id comes after all others
-SPANS = "key long, starts array<int>, ends array<int>"
-
-
-def triggers(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place and hash of every trigger, and the text it is in. Each stretch of ``LENGTH`` bytes holds one."""
-    n, room = len(texts.data), LENGTH - TRIGGER + 1
-    if n < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    places = np.arange(n - TRIGGER + 1)
-    hashes = texts.hashes(places, places + TRIGGER)
-    least, width = hashes, 1
-    while width * 2 <= room:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    if room > width:
-        least = np.minimum(least[: width - room], least[room - width :])
-    sizes = np.diff(texts.offsets)
-    whole = np.repeat(texts.offsets[1:], sizes)[: len(least)] - np.arange(len(least)) >= LENGTH
-    chosen = np.zeros(len(hashes), bool)
-    for i in range(room):
-        chosen[i : i + len(least)] |= (hashes[i : i + len(least)] == least) & whole
-    places = np.flatnonzero(chosen)
-    return places, hashes[places], np.searchsorted(texts.offsets, places, "right") - 1
-
-
-def merge_spans(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unite spans of the same key that overlap or touch; the result is sorted."""
-    order = np.lexsort((starts, keys))
-    keys, starts, ends = keys[order], starts[order].astype(np.int64), ends[order].astype(np.int64)
-    if not len(keys):
-        return keys, starts, ends
-    change = np.append(True, keys[1:] != keys[:-1])
-    shift = (np.cumsum(change) - 1) * (int(ends.max()) + 2)
-    reach = np.maximum.accumulate(ends + shift)
-    new = np.append(True, starts[1:] + shift[1:] > reach[:-1])
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(keys)) - 1
-    return keys[first], starts[first], reach[last] - shift[last]
-
-
-def _lists(keys: np.ndarray, *values: np.ndarray) -> tuple[pa.Array, list[pa.Array]]:
-    """Distinct keys of sorted ``keys`` and, for each, the list of its values."""
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    bounds = pa.array(np.append(first, len(keys)), pa.int32())
-    return pa.array(keys[first], pa.int64()), [pa.ListArray.from_arrays(bounds, pa.array(v, pa.int32())) for v in values]
-
-
-def _dealt(owners: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(owners, kind="stable")
-    bounds = np.searchsorted(owners[order], np.arange(count + 1))
-    return ((i, order[bounds[i] : bounds[i + 1]]) for i in range(count) if bounds[i] < bounds[i + 1])
+ASKED = "owner int, block long, hashes binary, ids binary"
+
+
+def distinct(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct hashes with the smallest and the largest id of each."""
+    order = np.argsort(hashes)
+    hashes, ids = hashes[order], ids[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
+    if not len(first):
+        return hashes, ids, ids
+    return hashes[first], np.minimum.reduceat(ids, first), np.maximum.reduceat(ids, first)
 
 
 def _planes(values: np.ndarray) -> bytes:
     """Bytes of the values, all lowest ones first: sorted or small numbers then compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unplaned(packed: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8)
-    if kind is np.uint64:
-        planes = planes.reshape(5, -1)
-        planes = np.concatenate([np.zeros((3, planes.shape[1]), np.uint8), planes])
-    else:
-        planes = planes.reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
-def _narrow(values: np.ndarray) -> bytes:
-    """Five bytes of each hash; with the owner they tell triggers apart, and a phrase has a hash of its own."""
-    return values.view(np.uint8).reshape(-1, 8)[:, 3:].T.tobytes()
-
-
-def _message(owner: int, of: pa.RecordBatch, at: np.ndarray, **columns: bytes) -> pa.RecordBatch:
-    """One row for an owner: the texts concerned, and packed columns about places in them."""
-    texts, which = np.unique(at, return_inverse=True)
-    rows = of.take(pa.array(texts))
-    bounds = pa.array([0, len(texts)], pa.int32())
-    lists = [pa.ListArray.from_arrays(bounds, rows.column(c)) for c in ("key", "id")]
-    packed = {"at": _planes(which.astype(np.uint32)), **columns}
-    arrays = [pa.array([owner], pa.int32()), *lists, *(pa.array([c], pa.binary()) for c in packed.values())]
-    return pa.record_batch(arrays, names=["owner", "keys", "ids", *packed])
-
-
-def _opened(group: pa.Table, **kinds: type) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Key and id of every place that the messages of ``group`` tell of, and its columns."""
-    keys, ids, columns = [], [], {name: [] for name in kinds}
-    for row in group.to_batches(max_chunksize=1):
-        at = _unplaned(row.column("at")[0].as_py(), np.uint32)
-        keys.append(row.column("keys")[0].values.to_numpy()[at])
-        ids.append(row.column("ids")[0].values.to_numpy()[at])
-        for name, kind in kinds.items():
-            columns[name].append(_unplaned(row.column(name)[0].as_py(), kind))
-    return np.concatenate(keys), np.concatenate(ids), [np.concatenate(c) for c in columns.values()]
-
-
-def _unpacked(batch: pa.RecordBatch) -> pa.Array:
-    codec = pa.Codec("zstd")
-    pairs = zip(batch.column("packed").to_pylist(), batch.column("size").to_pylist(), strict=True)
-    return pa.array([codec.decompress(p, n, asbytes=True) for p, n in pairs], pa.binary()).cast(pa.large_string())
-
-
-def _same_phrases(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-    """Spans of phrases that an earlier document has, and places of phrases to look at byte by byte."""
-    keys, ids, (trigger, phrase, place, before, after) = _opened(
-        group, trigger=np.uint64, phrase=np.uint32, place=np.uint32, before=np.uint8, after=np.uint8
-    )
-    order = np.lexsort((ids, phrase, trigger))
-    keys, ids, trigger, phrase, place = (x[order] for x in (keys, ids, trigger, phrase, place.astype(np.int64)))
-    before, after = before[order], after[order]
-    new_trigger = np.append(True, trigger[1:] != trigger[:-1])
-    new = new_trigger | np.append(True, phrase[1:] != phrase[:-1])
-    first = np.flatnonzero(new)
-    copied = ids > ids[first][np.cumsum(new) - 1]
-    several = np.bincount(np.cumsum(new_trigger) - 1, new) > 1
-    asked = np.flatnonzero(~copied & several[np.cumsum(new_trigger) - 1])
-    spans = merge_spans(keys[copied], (place - before)[copied], (place + after)[copied])
-    done, lists = _lists(*spans)
-    asked = asked[np.lexsort((place[asked], keys[asked]))]
-    asking, places = _lists(keys[asked], place[asked])
-    none = [pa.nulls(len(done), pa.list_(pa.int32())), pa.nulls(len(asking), pa.list_(pa.int32()))]
-    names = ["key", "starts", "ends", "asked"]
-    settled, open_ = [done, *lists, none[0]], [asking, none[1], none[1], *places]
-    return pa.concat_tables([pa.table(settled, names=names), pa.table(open_, names=names)])
-
-
-def _same_suffixes(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-    """Stretches that phrases of different documents have in common, as spans of the later document."""
-    keys, ids, (place, size) = _opened(group, place=np.uint32, size=np.uint8)
-    offsets = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
-    phrases = Texts(np.frombuffer(b"".join(group.column("phrases").to_pylist()), np.uint8), offsets, 0)
-    count = size.astype(np.int64) - LENGTH + 1
-    of = np.repeat(np.arange(len(size)), count)
-    inner = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
-    stretch = phrases.hashes(offsets[of] + inner, offsets[of] + inner + LENGTH)
-    order = np.lexsort((ids[of], stretch))
-    stretch, of, inner = stretch[order], of[order], inner[order]
-    ids, keys, place = ids[of], keys[of], place[of].astype(np.int64) + inner
-    new = np.append(True, stretch[1:] != stretch[:-1])
-    copied = ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1]
-    done, lists = _lists(*merge_spans(keys[copied], place[copied], place[copied] + LENGTH))
-    return pa.table([done, *lists], names=["key", "starts", "ends"])
-
-
-def _crowded_triggers(rows: DataFrame, count: int) -> tuple[np.ndarray, np.uint64]:
-    """Buckets of triggers with more than about ``CROWD`` places, and the shift that leads from a trigger to its bucket.
-
-    They are estimated from a sample of the texts. Either way of settling a
-    trigger gives the same result, so a wrong guess only costs time.
-    """
-    bits, most, part = min(22, max(16, (count // 4).bit_length())), CROWD / SAMPLED, 1 << 14
-    shift = np.uint64(64 - bits)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 << bits, np.int64)
-        for batch in batches:
-            for texts in text_chunks(batch.column("text")):
-                found, counts = np.unique(triggers(texts)[1] >> shift, return_counts=True)
-                sums[found.astype(np.int64)] += counts
-        parts = [(i, sums[i * part : (i + 1) * part].tobytes()) for i in range(len(sums) // part)]
-        arrays = [pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary())]
-        yield pa.record_batch(arrays, names=["part", "counts"])
-
-    def crowded(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(part, np.int64)
-        for batch in batches:
-            for counts in batch.column("counts"):
-                sums += np.frombuffer(counts.as_py(), np.int64)
-        yield pa.record_batch([pa.array(np.flatnonzero(sums > most) + key[0].as_py() * part, pa.int64())], names=["bucket"])
-
-    sample = rows.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0)
-    sent = sample.select("text").mapInArrow(counted, "part int, counts binary")
-    table = np.zeros(1 << bits, bool)
-    table[[r.bucket for r in sent.groupBy("part").applyInArrow(crowded, "bucket long").collect()]] = True
-    return table, shift
-
-
-def _stretches(texts: Texts, places: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, hash and text of every stretch that holds one of the triggers at ``places``."""
-    low = np.maximum(places - (LENGTH - TRIGGER), texts.offsets[at])
-    count = np.minimum(places + LENGTH, texts.offsets[at + 1]) - low - LENGTH + 1
-    starts = np.unique(np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum()))
-    hashes = texts.hashes(starts, starts + LENGTH).view(np.int64)
-    return starts, hashes, np.searchsorted(texts.offsets, starts, "right") - 1
-
-
-def _crowded_spans(rows: DataFrame, table: np.ndarray, shift: np.uint64) -> DataFrame:
-    """Spans of stretches around crowded triggers that a document with a smaller id has."""
-    context = rows.sparkSession.sparkContext
-    shared = context.broadcast(table)
-
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_chunks(batch.column("text")):
-                places, hashes, at = triggers(texts)
-                crowded = shared.value[(hashes >> shift).astype(np.int64)]
-                starts, stretches, at = _stretches(texts, places[crowded], at[crowded])
-                of = batch.slice(texts.first, len(texts))
-                bounds = pa.array(np.searchsorted(at, np.arange(len(texts) + 1)), pa.int32())
-                values = (pa.array(stretches), pa.array(starts - texts.offsets[at], pa.int32()))
-                lists = [pa.ListArray.from_arrays(bounds, v) for v in values]
-                yield pa.record_batch([of.column("key"), of.column("id"), *lists], names=["key", "id", "stretches", "places"])
-
-    def opened(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        at = np.repeat(np.arange(len(batch)), np.diff(batch.column("stretches").offsets.to_numpy()))
-        keys, ids = (batch.column(c).to_numpy()[at] for c in ("key", "id"))
-        return batch.column("stretches").flatten().to_numpy(), keys, ids, batch.column("places").flatten().to_numpy()
-
-    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            stretches, _, ids, _ = opened(batch)
-            order = np.lexsort((ids, stretches))
-            found, first, counts = np.unique(stretches[order], return_index=True, return_counts=True)
-            yield pa.record_batch([pa.array(c) for c in (found, ids[order][first], counts)], names=["stretch", "id", "n"])
-
-    found = rows.mapInArrow(around, "key long, id long, stretches array<long>, places array<int>")
-    rows = stored(found.where("size(stretches) > 0"), "stretches")
-    sums = rows.mapInArrow(least, "stretch long, id long, n long").groupBy("stretch").agg(F.min("id").alias("id"), F.sum("n").alias("n"))
-    common = sorted((r.stretch, r.id) for r in sums.where(F.col("n") > CROWD).collect())
-    firsts = context.broadcast(np.array([*common, (LAST, LAST)], np.int64))
-
-    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, first = firsts.value.T
-        for batch in batches:
-            stretches, keys, ids, places = opened(batch)
-            row = np.minimum(np.searchsorted(known, stretches), len(known) - 1)
-            here = known[row] == stretches
-            copied = here & (ids > first[row])
-            done, lists = _lists(*merge_spans(keys[copied], places[copied], places[copied] + LENGTH))
-            none = [pa.nulls(len(done), t) for t in (pa.int64(), pa.int64(), pa.int32())]
-            yield pa.record_batch([done, *lists, *none], names=names)
-            open_ = [pa.array(c[~here]) for c in (keys, stretches, ids, places)]
-            none = [pa.nulls(len(open_[0]), pa.list_(pa.int32()))] * 2
-            yield pa.record_batch([open_[0], *none, *open_[1:]], names=names)
-
-    names = ["key", "starts", "ends", "stretch", "id", "place"]
-    found = stored(rows.mapInArrow(settled, SPANS + ", stretch long, id long, place int"), "crowded")
-    others = found.where("stretch is not null").withColumn("first", F.min("id").over(Window.partitionBy("stretch"))).where("id > first")
-    others = others.select("key", F.array("place").alias("starts"), F.array(F.col("place") + LENGTH).alias("ends"))
-    return found.where("starts is not null").select("key", "starts", "ends").unionByName(others)
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _by_owner(hashes: np.ndarray, owners: int) -> Iterator[tuple[int, slice]]:
+    """Slices of sorted hashes that belong to each owner."""
+    of = ((hashes >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
+    bounds = np.searchsorted(of, np.arange(owners + 1, dtype=np.uint64))
+    return ((i, slice(bounds[i], bounds[i + 1])) for i in range(owners) if bounds[i] < bounds[i + 1])
+
+
+def _answered(group: pa.Table, answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    hashes = [_unplaned(h, np.uint64) for h in group.column("hashes").to_pylist()]
+    ids = [_unplaned(i, np.int64) if i else np.zeros(len(h), np.int64) for i, h in zip(group.column("ids").to_pylist(), hashes, strict=True)]
+    bounds = np.cumsum([0, *map(len, hashes)])
+    hashes, ids = np.concatenate(hashes), np.concatenate(ids)
+    order = np.argsort(hashes)
+    sorted_hashes = hashes[order]
+    first = np.flatnonzero(np.append(True, sorted_hashes[1:] != sorted_hashes[:-1]))
+    bits = np.zeros(len(hashes), bool)
+    bits[order] = answer(ids[order], first, np.diff(np.append(first, len(hashes))))
+    packed = [np.packbits(bits[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return pa.table([group.column("block"), group.column("owner"), pa.array(packed, pa.binary())], names=["block", "owner", "bits"])
+
+
+def _earlier(group: pa.Table) -> pa.Table:
+    """Per hash that a block asks about: does a text of another block with a smaller id have it?"""
+    return _answered(group, lambda ids, first, counts: ids > np.repeat(np.minimum.reduceat(ids, first), counts))
+
+
+def _met(group: pa.Table) -> pa.Table:
+    """Per hash that a block asks about: does another block have it?"""
+    return _answered(group, lambda _, first, counts: np.repeat(counts > 1, counts))
+
+
+class Block:
+    """Some texts with their phrases, and what other blocks are known to have."""
+
+    def __init__(self, row: dict, owners: int):
+        self.number, self.ids, self.owners = row["block"], np.array(row["ids"], np.int64), owners
+        offsets = np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)])
+        data = pa.Codec("zstd").decompress(row["packed"], int(offsets[-1]))
+        self._texts = pa.Array.from_buffers(pa.large_string(), len(self.ids), [None, pa.py_buffer(offsets), data])
+        self._answers = [row.get(name) or [] for name in ("phrases", "parts", "suffixes")]
+
+    def _bits(self, step: int, hashes: np.ndarray) -> np.ndarray:
+        """The answers to the sorted distinct ``hashes`` of a step."""
+        answers = {a["owner"]: np.frombuffer(a["bits"], np.uint8) for a in self._answers[step]}
+        bits = [np.unpackbits(answers[i], count=s.stop - s.start) for i, s in _by_owner(hashes, self.owners)]
+        return np.concatenate(bits).astype(bool) if bits else np.zeros(0, bool)
+
+    def _gathered(self, found: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        parts = [found(texts) for texts in text_chunks(self._texts)]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(p[0] for p in parts)])
+        return distinct(hashes, np.concatenate([np.zeros(0, np.int64), *(p[1] for p in parts)]))
+
+    def _phrases(self, texts: Texts) -> tuple[np.ndarray, ...]:
+        """Hash, id, start, start of the next and end of every phrase that holds a whole string."""
+        n = len(texts.data)
+        places = np.arange(max(0, n - CUT + 1))
+        cuts = np.flatnonzero(texts.hashes(places, places + CUT) < np.uint64(2**64 // PHRASE))
+        starts = np.unique(np.concatenate([texts.offsets[:-1], cuts]))
+        starts = starts[starts < n]
+        at = np.searchsorted(texts.offsets, starts, "right") - 1
+        following = np.append(starts[1:], n)[: len(starts)]
+        ends = np.minimum(following + LENGTH - 1, texts.offsets[at + 1])
+        whole = ends - starts >= LENGTH
+        starts, following, ends, at = starts[whole], following[whole], ends[whole], at[whole]
+        return texts.hashes(starts, ends), self.ids[texts.first + at], starts, following, ends
+
+    @cached_property
+    def phrases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self._gathered(lambda texts: self._phrases(texts)[:2])
+
+    def _known(self, step: int, asked: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A test of hashes and ids: does a text with a smaller id have the hash, here or in another block?"""
+        hashes, least, _ = asked
+        elsewhere = self._bits(step, hashes)
+
+        def copied(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+            row = np.searchsorted(hashes, values)
+            return elsewhere[row] | (ids > least[row])
+
+        return copied
+
+    def _suffixes(self, texts: Texts, copied: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Least hash, id and start of the strings that start in phrases which no earlier text has."""
+        hashes, ids, starts, following, ends = self._phrases(texts)
+        new = ~copied(hashes, ids)
+        starts, count = starts[new], np.minimum(following, ends - LENGTH + 1)[new] - starts[new]
+        places = np.repeat(starts - np.cumsum(count) + count, count) + np.arange(count.sum())
+        if not len(places):
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), places
+        every = np.arange(len(texts.data) - PART + 1)
+        least, width, room = texts.hashes(every, every + PART), 1, LENGTH - PART + 1
+        while width * 2 <= room:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        if room > width:
+            least = np.minimum(least[: width - room], least[room - width :])
+        return least[places], np.repeat(ids[new], count), places
+
+    @cached_property
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        copied = self._known(0, self.phrases)
+
+        def found(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+            least, ids, _ = self._suffixes(texts, copied)
+            new = np.append(True, (least[1:] != least[:-1]) | (ids[1:] != ids[:-1]))[: len(least)]
+            return least[new], ids[new]
+
+        return self._gathered(found)
+
+    @cached_property
+    def _shared(self) -> Callable[[Texts], tuple[np.ndarray, ...]]:
+        """Finds hash, id and start of the strings that another text may have."""
+        copied = self._known(0, self.phrases)
+        hashes, lowest, highest = self.parts
+        met = self._bits(1, hashes) | (lowest != highest)
+
+        def found(texts: Texts) -> tuple[np.ndarray, ...]:
+            least, ids, places = self._suffixes(texts, copied)
+            kept = met[np.searchsorted(hashes, least)]
+            places = places[kept]
+            return texts.hashes(places, places + LENGTH), ids[kept], places
+
+        return found
+
+    @cached_property
+    def suffixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shared = self._shared
+        return self._gathered(lambda texts: shared(texts)[:2])
+
+    def results(self) -> Iterator[tuple[int, int, list[int], list[int], bytes]]:
+        """Id, length, removed runs and remaining bytes of every text."""
+        phrase_copied, shared = self._known(0, self.phrases), self._shared
+        suffix_copied = self._known(2, self.suffixes)
+        for texts in text_chunks(self._texts):
+            hashes, ids, starts, _, ends = self._phrases(texts)
+            copied = phrase_copied(hashes, ids)
+            hashes, ids, places = shared(texts)
+            places = places[suffix_copied(hashes, ids)]
+            change = np.bincount(np.concatenate([starts[copied], places]), minlength=len(texts.data) + 1)
+            change -= np.bincount(np.concatenate([ends[copied], places + LENGTH]), minlength=len(texts.data) + 1)
+            covered = np.cumsum(change[:-1]) > 0
+            data = texts.data.tobytes()
+            for i, (a, b) in enumerate(zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist(), strict=True)):
+                edges = np.flatnonzero(np.diff(covered[a:b], prepend=False, append=False)).tolist()
+                low, high = edges[::2], edges[1::2]
+                kept = b"".join(data[a + x : a + y] for x, y in zip([0, *high], [*low, b - a], strict=True))
+                yield int(self.ids[texts.first + i]), b - a, low, high, kept
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec, number = pa.Codec("zstd", 3), TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for texts in text_chunks(batch.column("text"), size=BLOCK_BYTES):
+            ids = batch.column("id").slice(texts.first, len(texts)).to_pylist()
+            row = [number, ids, np.diff(texts.offsets).tolist(), codec.compress(texts.data.tobytes(), asbytes=True)]
+            kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary())
+            yield pa.record_batch([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names=["block", "ids", "sizes", "packed"])
+            number += 1
+
+
+def _bucketed(blocks: DataFrame, buckets: int) -> DataFrame:
+    """``blocks`` as a table whose files are split by block, so that joins on the block leave the texts where they are."""
+    name = f"text_blocks_{uuid.uuid4().hex}"
+    path = f"{workspace_root(blocks.sparkSession)}/llm/{name}"
+    blocks.write.bucketBy(buckets, "block").option("path", path).saveAsTable(name, format="parquet")
+    return blocks.sparkSession.table(name)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -283,89 +239,39 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``kept`` holds the remaining bytes. Rows with one id do not remove from each
     other; a null id counts as the largest.
     """
-    count = docs.count()
-    owners = count // DOCS_PER_OWNER + 1
-    rows = docs.select(
-        F.xxhash64(id_col, text_col).alias("key"),
-        F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"),
-        F.coalesce(text_col, F.lit("")).alias("text"),
-    )
-    table, shift = _crowded_triggers(rows, count)
-    crowded = docs.sparkSession.sparkContext.broadcast(table)
-
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_chunks(batch.column("text")):
-                places, hashes, at = triggers(texts)
-                sparse = ~crowded.value[(hashes >> shift).astype(np.int64)]
-                places, hashes, at = places[sparse], hashes[sparse], at[sparse]
-                low = np.maximum(places - (LENGTH - TRIGGER), texts.offsets[at])
-                high = np.minimum(places + LENGTH, texts.offsets[at + 1])
-                before, after = (places - low).astype(np.uint8), (high - places).astype(np.uint8)
-                phrases = (mix(texts.hashes(low, high) + before) >> np.uint64(32)).astype(np.uint32)
-                inner = (places - texts.offsets[at]).astype(np.uint32)
-                of = batch.slice(texts.first, len(texts))
-                for owner, s in _dealt((hashes % np.uint64(owners)).astype(np.int64), owners):
-                    values = {"phrase": phrases, "place": inner, "before": before, "after": after}
-                    packed = {n: _planes(v[s]) for n, v in values.items()}
-                    yield _message(owner, of, at[s], trigger=_narrow(hashes[s]), **packed)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_chunks(_unpacked(batch)):
-                of = batch.slice(texts.first, len(texts))
-                asked = of.column("asked")
-                at = np.repeat(np.arange(len(texts)), np.diff(asked.offsets.to_numpy()))
-                places = asked.flatten().to_numpy() + texts.offsets[at]
-                low = np.maximum(places - (LENGTH - TRIGGER), texts.offsets[at])
-                size = np.minimum(places + LENGTH, texts.offsets[at + 1]) - low
-                owner_of = (texts.hashes(places, places + TRIGGER) % np.uint64(owners)).astype(np.int64)
-                for owner, s in _dealt(owner_of, owners):
-                    total = np.cumsum(size[s])
-                    phrases = texts.data[np.repeat(low[s] - total + size[s], size[s]) + np.arange(total[-1])].tobytes()
-                    inner = (low[s] - texts.offsets[at[s]]).astype(np.uint32)
-                    values = {"place": _planes(inner), "size": _planes(size[s].astype(np.uint8)), "phrases": phrases}
-                    yield _message(owner, of, at[s], **values)
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 1)
-        for batch in batches:
-            texts = [(t.as_py() or "").encode() for t in batch.column("text")]
-            small = pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())
-            sizes = pa.array([len(t) for t in texts], pa.int64())
-            yield pa.record_batch([batch.column("key"), batch.column("id"), sizes, small], names=["key", "id", "size", "packed"])
-
-    head = "owner int, keys array<long>, ids array<long>, at binary, "
-    columns = "trigger binary, phrase binary, place binary, before binary, after binary"
-    found = rows.mapInArrow(parsed, head + columns).groupBy("owner").applyInArrow(_same_phrases, SPANS + ", asked array<int>")
-    found = stored(found, "phrases")
-    asked = found.where("asked is not null").groupBy("key").agg(F.flatten(F.collect_list("asked")).alias("asked"))
-    # Texts are compressed before they are shuffled to meet their spans.
-    small = rows.mapInArrow(packed, "key long, id long, size long, packed binary")
-    pieces = small.join(asked, "key").mapInArrow(cut, head + "place binary, size binary, phrases binary")
-    edges = pieces.groupBy("owner").applyInArrow(_same_suffixes, SPANS)
-    spans = found.where("starts is not null").drop("asked").unionByName(edges)
-    if table.any():
-        spans = spans.unionByName(_crowded_spans(rows, table, shift))
-    spans = spans.groupBy("key").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")))
-
-    def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"), F.col(text_col).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    owners = size // OWNER_BYTES + 1
+    blocks = rows.mapInArrow(_blocks, "block long, ids array<long>, sizes array<int>, packed binary")
+    blocks = _bucketed(blocks, min(size // BUCKET_BYTES + 1, MOST_BUCKETS))
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         for batch in batches:
-            out = []
-            columns = [*(batch.column(c) for c in ("id", "starts", "ends")), _unpacked(batch)]
-            for doc_id, starts, ends, text in zip(*columns, strict=True):
-                data = text.as_py().encode()
-                some = starts.is_valid
-                places = [x.values.to_numpy() if some else np.zeros(0, np.int32) for x in (starts, ends)]
-                _, low, high = merge_spans(np.zeros(len(places[0]), np.int64), *places)
-                low, high = low.tolist(), high.tolist()
-                kept = b"".join(data[a:b] for a, b in zip([0, *high], [*low, len(data)], strict=True))
-                out.append((doc_id.as_py(), len(data), low, high, kept))
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
-            arrays = [pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)]
+            for i in range(len(batch)):
+                yield Block(batch.slice(i, 1).to_pylist()[0], owners)
+
+    def asking(step: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in opened(batches):
+                hashes, ids, _ = getattr(block, step)
+                for owner, s in _by_owner(hashes, owners):
+                    values = (owner, block.number, _planes(hashes[s]), None if step == "parts" else _planes(ids[s]))
+                    kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
+                    arrays = [pa.array([v], k) for v, k in zip(values, kinds, strict=True)]
+                    yield pa.record_batch(arrays, names=["owner", "block", "hashes", "ids"])
+
+        return asked
+
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
+        for block in opened(batches):
+            columns = zip(*block.results(), strict=True)
+            arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
             yield pa.record_batch(arrays, names=["doc_id", "n_bytes", "starts", "ends", "kept"])
 
-    result = small.join(spans, "key", "left").mapInArrow(
-        removed, "doc_id long, n_bytes long, starts array<int>, ends array<int>, kept binary"
-    )
+    for step, answer in (("phrases", _earlier), ("parts", _met), ("suffixes", _earlier)):
+        answers = blocks.mapInArrow(asking(step), ASKED).groupBy("owner").applyInArrow(answer, "block long, owner int, bits binary")
+        answers = stored(answers, step).groupBy("block").agg(F.collect_list(F.struct("owner", "bits")).alias(step))
+        blocks = blocks.join(answers, "block", "left")
+    result = blocks.mapInArrow(finished, "doc_id long, n_bytes long, starts array<int>, ends array<int>, kept binary")
     return result.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))

@@ -128,17 +128,16 @@ def test_repeated_passages(docs, texts):
 
 
 def test_a_passage_in_very_many_texts_does_not_meet_in_one_task(spark, monkeypatch):
-    monkeypatch.setattr(repeated_passages, "CROWD", 20, raising=False)
-    monkeypatch.setattr(repeated_passages, "SAMPLED", 1, raising=False)
-    settle = repeated_passages._same_phrases
+    monkeypatch.setattr(repeated_passages, "OWNER_BYTES", 10_000)
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 20_000)
+    settle = repeated_passages._earlier
 
-    def watched(key, group):
-        kinds = {"trigger": np.uint64, "phrase": np.uint32, "place": np.uint32, "before": np.uint8, "after": np.uint8}
-        hashes = repeated_passages._opened(group, **kinds)[2][0]
-        assert np.unique(hashes, return_counts=True)[1].max(initial=0) <= 20
-        return settle(key, group)
+    def watched(group):
+        hashes = np.concatenate([repeated_passages._unplaned(h, np.uint64) for h in group.column("hashes").to_pylist()])
+        assert np.unique(hashes, return_counts=True)[1].max(initial=0) <= 7  # blocks, not texts
+        return settle(group)
 
-    monkeypatch.setattr(repeated_passages, "_same_phrases", watched)
+    monkeypatch.setattr(repeated_passages, "_earlier", watched)
     rng = random.Random(4)
     passage = "".join(rng.choice("abcdefgh ") for _ in range(300))
 
@@ -148,7 +147,7 @@ def test_a_passage_in_very_many_texts_does_not_meet_in_one_task(spark, monkeypat
     # Some texts share more than the passage: its edges then have stretches that few texts have.
     edges = [own() for _ in range(6)]
     texts = [(i, own() + rng.choice([*edges, ""]) + passage[rng.choice([0, 0, 9]) :] + rng.choice(edges) + own()) for i in range(150)]
-    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(7)
     found = {r.doc_id: bytes(r.kept) for r in repeated_passages.without_repeats(docs).collect()}
     assert found == unrepeated_by_brute_force(texts)
 
