@@ -37,7 +37,7 @@ PART = 36  # bytes whose least hash tells which suffixes may be equal
 CUT = 12  # bytes that decide whether a phrase starts
 PHRASE = 48  # mean distance between the starts of phrases
 BLOCK_BYTES = 1 << 23  # text that asks together
-OWNER_BYTES = 1 << 26  # text to one owner of hashes
+OWNER_BYTES = 1 << 25  # text to one owner of hashes
 BUCKET_BYTES, MOST_BUCKETS = 1 << 25, 50_000  # text that one task reads; beyond so many tasks each reads more
 LAST = 2**63 - 1  # a missing id comes after all others
 ASKED = "owner int, block long, hashes binary, ids binary"
@@ -94,115 +94,119 @@ def _met(group: pa.Table) -> pa.Table:
 
 
 class Block:
-    """Some texts with their phrases, and what other blocks are known to have."""
+    """Some texts with their phrases, and what other blocks are known to have. Places count from the block's start."""
 
     def __init__(self, row: dict, owners: int):
         self.number, self.ids, self.owners = row["block"], np.array(row["ids"], np.int64), owners
-        offsets = np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)])
-        data = pa.Codec("zstd").decompress(row["packed"], int(offsets[-1]))
-        self._texts = pa.Array.from_buffers(pa.large_string(), len(self.ids), [None, pa.py_buffer(offsets), data])
+        self.offsets = np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)])
+        data = pa.Codec("zstd").decompress(row["packed"], int(self.offsets[-1]))
+        self._texts = pa.Array.from_buffers(pa.large_string(), len(self.ids), [None, pa.py_buffer(self.offsets), data])
         self._answers = [row.get(name) or [] for name in ("phrases", "parts", "suffixes")]
 
-    def _bits(self, step: int, hashes: np.ndarray) -> np.ndarray:
+    def _joined(self, found: Callable[[Texts, int], tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+        """What ``found`` returns for some texts at a time and their place in the block, put together."""
+        parts = [found(texts, int(self.offsets[texts.first])) for texts in text_chunks(self._texts)]
+        return [np.concatenate(columns) for columns in zip(*parts, strict=True)]
+
+    def _copied(self, step: int, asked: tuple[np.ndarray, ...], hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Per hash and id: does a text with a smaller id have the hash, here or in another block?"""
+        row = np.searchsorted(asked[0], hashes)
+        return self._elsewhere(step, asked[0])[row] | (ids > asked[1][row])
+
+    def _elsewhere(self, step: int, hashes: np.ndarray) -> np.ndarray:
         """The answers to the sorted distinct ``hashes`` of a step."""
         answers = {a["owner"]: np.frombuffer(a["bits"], np.uint8) for a in self._answers[step]}
         bits = [np.unpackbits(answers[i], count=s.stop - s.start) for i, s in _by_owner(hashes, self.owners)]
         return np.concatenate(bits).astype(bool) if bits else np.zeros(0, bool)
 
-    def _gathered(self, found: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        parts = [found(texts) for texts in text_chunks(self._texts)]
-        hashes = np.concatenate([np.zeros(0, np.uint64), *(p[0] for p in parts)])
-        return distinct(hashes, np.concatenate([np.zeros(0, np.int64), *(p[1] for p in parts)]))
-
-    def _phrases(self, texts: Texts) -> tuple[np.ndarray, ...]:
+    @cached_property
+    def _phrases(self) -> list[np.ndarray]:
         """Hash, id, start, start of the next and end of every phrase that holds a whole string."""
-        n = len(texts.data)
-        places = np.arange(max(0, n - CUT + 1))
-        cuts = np.flatnonzero(texts.hashes(places, places + CUT) < np.uint64(2**64 // PHRASE))
-        starts = np.unique(np.concatenate([texts.offsets[:-1], cuts]))
-        starts = starts[starts < n]
-        at = np.searchsorted(texts.offsets, starts, "right") - 1
-        following = np.append(starts[1:], n)[: len(starts)]
-        ends = np.minimum(following + LENGTH - 1, texts.offsets[at + 1])
-        whole = ends - starts >= LENGTH
-        starts, following, ends, at = starts[whole], following[whole], ends[whole], at[whole]
-        return texts.hashes(starts, ends), self.ids[texts.first + at], starts, following, ends
+
+        def found(texts: Texts, base: int) -> tuple[np.ndarray, ...]:
+            n = len(texts.data)
+            places = np.arange(max(0, n - CUT + 1))
+            cuts = np.flatnonzero(texts.hashes(places, places + CUT) < np.uint64(2**64 // PHRASE))
+            starts = np.unique(np.concatenate([texts.offsets[:-1], cuts]))
+            starts = starts[starts < n]
+            at = np.searchsorted(texts.offsets, starts, "right") - 1
+            following = np.append(starts[1:], n)[: len(starts)]
+            ends = np.minimum(following + LENGTH - 1, texts.offsets[at + 1])
+            whole = ends - starts >= LENGTH
+            starts, following, ends, at = starts[whole], following[whole], ends[whole], at[whole]
+            return texts.hashes(starts, ends), self.ids[texts.first + at], starts + base, following + base, ends + base
+
+        return self._joined(found)
 
     @cached_property
     def phrases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return self._gathered(lambda texts: self._phrases(texts)[:2])
-
-    def _known(self, step: int, asked: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A test of hashes and ids: does a text with a smaller id have the hash, here or in another block?"""
-        hashes, least, _ = asked
-        elsewhere = self._bits(step, hashes)
-
-        def copied(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
-            row = np.searchsorted(hashes, values)
-            return elsewhere[row] | (ids > least[row])
-
-        return copied
-
-    def _suffixes(self, texts: Texts, copied: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
-        """Least hash, id and start of the strings that start in phrases which no earlier text has."""
-        hashes, ids, starts, following, ends = self._phrases(texts)
-        new = ~copied(hashes, ids)
-        starts, count = starts[new], np.minimum(following, ends - LENGTH + 1)[new] - starts[new]
-        places = np.repeat(starts - np.cumsum(count) + count, count) + np.arange(count.sum())
-        if not len(places):
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64), places
-        every = np.arange(len(texts.data) - PART + 1)
-        least, width, room = texts.hashes(every, every + PART), 1, LENGTH - PART + 1
-        while width * 2 <= room:
-            least = np.minimum(least[:-width], least[width:])
-            width *= 2
-        if room > width:
-            least = np.minimum(least[: width - room], least[room - width :])
-        return least[places], np.repeat(ids[new], count), places
+        return distinct(*self._phrases[:2])
 
     @cached_property
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        copied = self._known(0, self.phrases)
+    def _new(self) -> np.ndarray:
+        """Which phrases no earlier text has."""
+        return ~self._copied(0, self.phrases, *self._phrases[:2])
 
-        def found(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-            least, ids, _ = self._suffixes(texts, copied)
-            new = np.append(True, (least[1:] != least[:-1]) | (ids[1:] != ids[:-1]))[: len(least)]
-            return least[new], ids[new]
+    @cached_property
+    def _runs(self) -> list[np.ndarray]:
+        """Least hash, id, first place and length of runs of strings in new phrases that have the same least hash."""
+        _, ids, starts, following, ends = (x[self._new] for x in self._phrases)
+        counts = np.minimum(following, ends - LENGTH + 1) - starts
+
+        def found(texts: Texts, base: int) -> tuple[np.ndarray, ...]:
+            here = slice(*np.searchsorted(starts, [base, base + len(texts.data)]))
+            count = counts[here]
+            places = np.repeat(starts[here] - base - np.cumsum(count) + count, count) + np.arange(count.sum())
+            if not len(places):
+                return np.zeros(0, np.uint64), np.zeros(0, np.int64), places, places
+            every = np.arange(len(texts.data) - PART + 1)
+            least, width, room = texts.hashes(every, every + PART), 1, LENGTH - PART + 1
+            while width * 2 <= room:
+                least = np.minimum(least[:-width], least[width:])
+                width *= 2
+            if room > width:
+                least = np.minimum(least[: width - room], least[room - width :])
+            least = least[places]
+            first = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (places[1:] != places[:-1] + 1)))
+            of = ids[here][np.searchsorted(starts[here], places[first] + base, "right") - 1]
+            return least[first], of, places[first] + base, np.diff(np.append(first, len(places)))
+
+        return self._joined(found)
 
-        return self._gathered(found)
+    @cached_property
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return distinct(*self._runs[:2])
 
     @cached_property
-    def _shared(self) -> Callable[[Texts], tuple[np.ndarray, ...]]:
-        """Finds hash, id and start of the strings that another text may have."""
-        copied = self._known(0, self.phrases)
+    def _strings(self) -> list[np.ndarray]:
+        """Hash, id and place of the strings that another text may have."""
         hashes, lowest, highest = self.parts
-        met = self._bits(1, hashes) | (lowest != highest)
+        met = self._elsewhere(1, hashes) | (lowest != highest)
+        _, ids, starts, counts = (x[met[np.searchsorted(hashes, self._runs[0])]] for x in self._runs)
 
-        def found(texts: Texts) -> tuple[np.ndarray, ...]:
-            least, ids, places = self._suffixes(texts, copied)
-            kept = met[np.searchsorted(hashes, least)]
-            places = places[kept]
-            return texts.hashes(places, places + LENGTH), ids[kept], places
+        def found(texts: Texts, base: int) -> tuple[np.ndarray, ...]:
+            here = slice(*np.searchsorted(starts, [base, base + len(texts.data)]))
+            count = counts[here]
+            places = np.repeat(starts[here] - base - np.cumsum(count) + count, count) + np.arange(count.sum())
+            return texts.hashes(places, places + LENGTH), np.repeat(ids[here], count), places + base
 
-        return found
+        return self._joined(found)
 
     @cached_property
     def suffixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        shared = self._shared
-        return self._gathered(lambda texts: shared(texts)[:2])
+        return distinct(*self._strings[:2])
 
     def results(self) -> Iterator[tuple[int, int, list[int], list[int], bytes]]:
         """Id, length, removed runs and remaining bytes of every text."""
-        phrase_copied, shared = self._known(0, self.phrases), self._shared
-        suffix_copied = self._known(2, self.suffixes)
+        _, _, starts, _, ends = (x[~self._new] for x in self._phrases)
+        hashes, ids, places = self._strings
+        places = places[self._copied(2, self.suffixes, hashes, ids)]
         for texts in text_chunks(self._texts):
-            hashes, ids, starts, _, ends = self._phrases(texts)
-            copied = phrase_copied(hashes, ids)
-            hashes, ids, places = shared(texts)
-            places = places[suffix_copied(hashes, ids)]
-            change = np.bincount(np.concatenate([starts[copied], places]), minlength=len(texts.data) + 1)
-            change -= np.bincount(np.concatenate([ends[copied], places + LENGTH]), minlength=len(texts.data) + 1)
-            covered = np.cumsum(change[:-1]) > 0
+            base, n = int(self.offsets[texts.first]), len(texts.data)
+            phrases, strings = (slice(*np.searchsorted(x, [base, base + n])) for x in (starts, places))
+            opened = np.concatenate([starts[phrases], places[strings]]) - base
+            closed = np.concatenate([ends[phrases], places[strings] + LENGTH]) - base
+            covered = np.cumsum(np.bincount(opened, minlength=n + 1) - np.bincount(closed, minlength=n + 1))[:-1] > 0
             data = texts.data.tobytes()
             for i, (a, b) in enumerate(zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist(), strict=True)):
                 edges = np.flatnonzero(np.diff(covered[a:b], prepend=False, append=False)).tolist()
@@ -243,7 +247,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     owners = size // OWNER_BYTES + 1
     blocks = rows.mapInArrow(_blocks, "block long, ids array<long>, sizes array<int>, packed binary")
-    blocks = _bucketed(blocks, min(size // BUCKET_BYTES + 1, MOST_BUCKETS))
+    # Spark shuffles a bucketed table after all if it has fewer buckets than shuffles have partitions.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _bucketed(blocks, max(partitions, min(size // BUCKET_BYTES + 1, MOST_BUCKETS)))
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         for batch in batches:
