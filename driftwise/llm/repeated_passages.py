@@ -36,21 +36,24 @@ LENGTH = 50  # bytes of a passage that counts as repeated
 PART = 36  # bytes whose least hash tells which suffixes may be equal
 CUT = 12  # bytes that decide whether a phrase starts
 PHRASE = 48  # mean distance between the starts of phrases
-BLOCK_BYTES = 1 << 23  # text that asks together
-OWNER_BYTES = 1 << 25  # text to one owner of hashes
+BLOCK_BYTES = 1 << 22  # text that asks together
+OWNER_BYTES = 1 << 24  # text to one owner of hashes
 BUCKET_BYTES, MOST_BUCKETS = 1 << 25, 50_000  # text that one task reads; beyond so many tasks each reads more
 LAST = 2**63 - 1  # a missing id comes after all others
 ASKED = "owner int, block long, hashes binary, ids binary"
 
 
-def distinct(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct hashes with the smallest and the largest id of each."""
+def distinct(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted distinct hashes, the smallest and the largest id of each, and the row that each of ``hashes`` has among them."""
     order = np.argsort(hashes)
-    hashes, ids = hashes[order], ids[order]
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
+    values, ids = hashes[order], ids[order]
+    new = np.append(True, values[1:] != values[:-1])[: len(values)]
+    row = np.empty(len(values), np.int64)
+    row[order] = np.cumsum(new) - 1
+    first = np.flatnonzero(new)
     if not len(first):
-        return hashes, ids, ids
-    return hashes[first], np.minimum.reduceat(ids, first), np.maximum.reduceat(ids, first)
+        return values, ids, ids, row
+    return values[first], np.minimum.reduceat(ids, first), np.maximum.reduceat(ids, first), row
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -108,10 +111,10 @@ class Block:
         parts = [found(texts, int(self.offsets[texts.first])) for texts in text_chunks(self._texts)]
         return [np.concatenate(columns) for columns in zip(*parts, strict=True)]
 
-    def _copied(self, step: int, asked: tuple[np.ndarray, ...], hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Per hash and id: does a text with a smaller id have the hash, here or in another block?"""
-        row = np.searchsorted(asked[0], hashes)
-        return self._elsewhere(step, asked[0])[row] | (ids > asked[1][row])
+    def _copied(self, step: int, asked: tuple[np.ndarray, ...], ids: np.ndarray) -> np.ndarray:
+        """Per id and the hash it was asked with: does a text with a smaller id have the hash, here or in another block?"""
+        hashes, least, _, row = asked
+        return self._elsewhere(step, hashes)[row] | (ids > least[row])
 
     def _elsewhere(self, step: int, hashes: np.ndarray) -> np.ndarray:
         """The answers to the sorted distinct ``hashes`` of a step."""
@@ -139,13 +142,13 @@ class Block:
         return self._joined(found)
 
     @cached_property
-    def phrases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def phrases(self) -> tuple[np.ndarray, ...]:
         return distinct(*self._phrases[:2])
 
     @cached_property
     def _new(self) -> np.ndarray:
         """Which phrases no earlier text has."""
-        return ~self._copied(0, self.phrases, *self._phrases[:2])
+        return ~self._copied(0, self.phrases, self._phrases[1])
 
     @cached_property
     def _runs(self) -> list[np.ndarray]:
@@ -174,15 +177,15 @@ class Block:
         return self._joined(found)
 
     @cached_property
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def parts(self) -> tuple[np.ndarray, ...]:
         return distinct(*self._runs[:2])
 
     @cached_property
     def _strings(self) -> list[np.ndarray]:
         """Hash, id and place of the strings that another text may have."""
-        hashes, lowest, highest = self.parts
-        met = self._elsewhere(1, hashes) | (lowest != highest)
-        _, ids, starts, counts = (x[met[np.searchsorted(hashes, self._runs[0])]] for x in self._runs)
+        hashes, lowest, highest, row = self.parts
+        met = (self._elsewhere(1, hashes) | (lowest != highest))[row]
+        _, ids, starts, counts = (x[met] for x in self._runs)
 
         def found(texts: Texts, base: int) -> tuple[np.ndarray, ...]:
             here = slice(*np.searchsorted(starts, [base, base + len(texts.data)]))
@@ -193,14 +196,14 @@ class Block:
         return self._joined(found)
 
     @cached_property
-    def suffixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def suffixes(self) -> tuple[np.ndarray, ...]:
         return distinct(*self._strings[:2])
 
     def results(self) -> Iterator[tuple[int, int, list[int], list[int], bytes]]:
         """Id, length, removed runs and remaining bytes of every text."""
         _, _, starts, _, ends = (x[~self._new] for x in self._phrases)
-        hashes, ids, places = self._strings
-        places = places[self._copied(2, self.suffixes, hashes, ids)]
+        _, ids, places = self._strings
+        places = places[self._copied(2, self.suffixes, ids)]
         for texts in text_chunks(self._texts):
             base, n = int(self.offsets[texts.first]), len(texts.data)
             phrases, strings = (slice(*np.searchsorted(x, [base, base + n])) for x in (starts, places))
@@ -259,7 +262,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def asking(step: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in opened(batches):
-                hashes, ids, _ = getattr(block, step)
+                hashes, ids, *_ = getattr(block, step)
                 for owner, s in _by_owner(hashes, owners):
                     values = (owner, block.number, _planes(hashes[s]), None if step == "parts" else _planes(ids[s]))
                     kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
