@@ -37,7 +37,7 @@ PART = 36  # bytes whose least hash tells which suffixes may be equal
 CUT = 12  # bytes that decide whether a phrase starts
 PHRASE = 48  # mean distance between the starts of phrases
 BLOCK_BYTES = 1 << 22  # text that asks together
-OWNER_BYTES = 1 << 24  # text to one owner of hashes
+OWNER_BYTES = 1 << 23  # text to one owner of hashes
 BUCKET_BYTES, MOST_BUCKETS = 1 << 25, 50_000  # text that one task reads; beyond so many tasks each reads more
 LAST = 2**63 - 1  # a missing id comes after all others
 ASKED = "owner int, block long, hashes binary, ids binary"
@@ -74,14 +74,15 @@ def _by_owner(hashes: np.ndarray, owners: int) -> Iterator[tuple[int, slice]]:
 
 def _answered(group: pa.Table, answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
     hashes = [_unplaned(h, np.uint64) for h in group.column("hashes").to_pylist()]
-    ids = [_unplaned(i, np.int64) if i else np.zeros(len(h), np.int64) for i, h in zip(group.column("ids").to_pylist(), hashes, strict=True)]
+    ids = np.concatenate([_unplaned(i or b"", np.int64) for i in group.column("ids").to_pylist()])
     bounds = np.cumsum([0, *map(len, hashes)])
-    hashes, ids = np.concatenate(hashes), np.concatenate(ids)
+    hashes = np.concatenate(hashes)
     order = np.argsort(hashes)
     sorted_hashes = hashes[order]
     first = np.flatnonzero(np.append(True, sorted_hashes[1:] != sorted_hashes[:-1]))
     bits = np.zeros(len(hashes), bool)
-    bits[order] = answer(ids[order], first, np.diff(np.append(first, len(hashes))))
+    del sorted_hashes
+    bits[order] = answer(ids[order] if len(ids) else ids, first, np.diff(np.append(first, len(hashes))))
     packed = [np.packbits(bits[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     return pa.table([group.column("block"), group.column("owner"), pa.array(packed, pa.binary())], names=["block", "owner", "bits"])
 
