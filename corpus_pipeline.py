@@ -47,7 +47,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One document of each group of near-duplicates, that with the least id; ids may be missing or repeated."""
     spare_resources(spark)
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    groups = near_duplicates(rows, "_row", row_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
     members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "members")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("first")
     firsts = members.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1")

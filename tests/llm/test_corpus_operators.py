@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import random
 import re
 import time
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 
 from driftwise.llm import components, embedding_dedup, exact_dedup, main_text, minhash_dedup, pitman_yor
-from driftwise.llm import quality_discriminant, quote_threads, repeated_passages, sentencepiece_codec, source_mixing
+from driftwise.llm import quality_discriminant, quote_threads, repeated_passages, sentencepiece_codec, source_mixing, workspace
 from driftwise.llm.queries import piece_model
 
 
@@ -113,6 +114,19 @@ def unrepeated_by_brute_force(texts):
     return want
 
 
+def test_near_duplicates_store_less_than_the_texts(spark, monkeypatch):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(3)) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(vocabulary, k=4000))) for i in range(60)]  # made-up texts
+    rows += [(i + 60, f"{text} more") for i, text in rows[:20]]
+    tables = []
+    monkeypatch.setattr(minhash_dedup, "stored", lambda df, name: tables.append(workspace.stored(df, name)) or tables[-1])
+    found = minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 60 for i in range(80)}
+    size = sum(os.path.getsize(file.removeprefix("file://")) for table in tables for file in table.inputFiles())
+    assert size < sum(len(text) for _, text in rows)
+
+
 def test_near_duplicates_are_removed_by_row(spark):
     from corpus_pipeline import distinct_texts
 
